@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +21,18 @@ SEARCH_LIMIT = 100
 LABEL_NAME_CHARS = 60
 
 
-def dimension_options(enriched_exports: DataFrame) -> DataFrame:
-    """Distinct years and distinct named codes per dimension, in one scan:
-    every record yields one (dimension, code, name) triple per dimension, and
-    a map-side distinct collapses them before the shuffle."""
+def dimension_options(coded_exports: DataFrame, names: list[DataFrame]) -> DataFrame:
+    """Distinct years and distinct named codes per dimension. One scan yields
+    one (dimension, code) pair per record and dimension; a map-side distinct
+    collapses them before the shuffle, and names are joined to the distinct
+    codes only."""
+    pairs = [F.struct(F.lit(d).alias("dimension"), F.col(c).alias("code")) for d, c, _ in OPTION_DIMENSIONS]
+    codes = coded_exports.select(F.inline(F.array(*pairs))).where(F.col("code").isNotNull()).distinct()
+    lookup = reduce(DataFrame.unionByName, names)
+    named = codes.join(F.broadcast(lookup), ["dimension", "code"]).where(F.col("name").isNotNull())
     year = F.col("year").cast("string")
-    triples = [F.struct(F.lit("year").alias("dimension"), year.alias("code"), year.alias("name"))]
-    triples += [F.struct(F.lit(d).alias("dimension"), F.col(c).alias("code"), F.col(n).alias("name"))
-                for d, c, n in OPTION_DIMENSIONS]
-    exploded = enriched_exports.select(F.inline(F.array(*triples)))
-    return (exploded.where(F.col("name").isNotNull()).distinct()
-            .orderBy("dimension", "name", F.col("code").asc_nulls_last()))
+    years = coded_exports.select(F.lit("year").alias("dimension"), year.alias("code"), year.alias("name")).distinct()
+    return named.unionByName(years).orderBy("dimension", "name", F.col("code").asc_nulls_last())
 
 
 def product_options(enriched: DataFrame) -> DataFrame:

@@ -22,13 +22,15 @@ from portolan.sources.tables import TradeTables
 
 
 def conform(df: DataFrame, key: str) -> DataFrame:
-    """One row per key whose published rows are all identical."""
+    """One row per key whose published rows are all identical: a single
+    aggregate keeps the smallest and largest row of each key, which agree
+    exactly when every repeat is identical (NULLs compare equal)."""
     others = [c for c in df.columns if c != key]
-    grouped = df.distinct().groupBy(key).agg(
-        F.count(F.lit(1)).alias("_versions"),
-        *[F.first(c).alias(c) for c in others],
-    )
-    return grouped.where(F.col("_versions") == 1).select(key, *others)
+    if not others:
+        return df.select(key).distinct()
+    row = F.struct(*others)
+    grouped = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return grouped.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(key, *[F.col(f"_lo.{c}").alias(c) for c in others])
 
 
 def rejected_rows(df: DataFrame, key: str) -> DataFrame:
@@ -129,6 +131,27 @@ class Dimensions:
         f = self.factor.select("factor_code", "factor_name", "factor_group")
         return p.join(hs, "hs6_code", "left").join(f, "factor_code", "left")
 
+    def names(self, dimension: str) -> DataFrame:
+        """(code, name) of a ranking dimension, one row per code. A heading or
+        section named differently on two HS6 rows takes the smaller name."""
+        if dimension in ("hs4", "section", "hs2"):
+            code, name = f"{dimension}_code", f"{dimension}_name"
+            return (self.hs.where(F.col(code).isNotNull()).groupBy(code)
+                    .agg(F.min(name).alias("name")).select(F.col(code).alias("code"), "name"))
+        source = {"country": (self.country, "country_code", "country_name"),
+                  "state": (self.state, "state_code", "state_name"),
+                  "mode": (self.mode, "mode_code", "mode_name"),
+                  "factor": (self.factor, "factor_code", "factor_name"),
+                  "product": (self.product, "product_code", "product_name"),
+                  "border": (self.border, "border_code", "border_name")}[dimension]
+        df, code, name = source
+        return df.select(F.col(code).alias("code"), F.col(name).alias("name"))
+
+    @cached_property
+    def lookup_codes(self) -> DataFrame:
+        """Codes reached through the product: HS levels and factor."""
+        return self.product_lookup.select("product_code", "hs4_code", "hs2_code", "section_code", "factor_code")
+
     def sources(self) -> list[tuple[str, DataFrame, str]]:
         """(dimension, source rows, key) of every conformed dimension."""
         t = self.tables

@@ -1,31 +1,36 @@
 """Rankings, top-k lists and border-post views.
 
-Top-n of codes: aggregate per (code, flow) with map-side partial aggregation,
-total per code, keep the n best with ``orderBy().limit(n)`` (a take-ordered, not
-a full sort), then join the n winners back. The winners table has at most n rows,
-so broadcasting it is bounded by the parameter. Top-n within groups uses
-``row_number`` over the already aggregated rows, which Spark turns into a
-per-partition group limit before the shuffle.
+Every ranking aggregates on codes only (fixed-width hash aggregation, combined
+map-side), keeps its winners, and decodes names afterwards with a join of the
+few winning rows against a dimension. Top-n of codes keeps the n best totals
+with ``orderBy().limit(n)`` (a take-ordered, not a full sort); the winners table
+has at most n rows, so broadcasting it is bounded by the parameter. Top-n
+within groups uses ``row_number`` over the aggregated rows, which Spark runs as
+a per-partition group limit before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.labels import clean_border_name
 
-# Dimension -> (code column, name column) on enriched product-grain records.
+# Dimension -> code column on records (hs4, section and factor come through
+# the product lookup).
 RANKING_DIMENSIONS = {
-    "country": ("country_code", "country_name"),
-    "state": ("state_code", "state_name"),
-    "hs4": ("hs4_code", "hs4_name"),
-    "section": ("section_code", "section_name"),
-    "mode": ("mode_code", "mode_name"),
-    "factor": ("factor_code", "factor_name"),
-    "product": ("product_code", "product_name"),
-    "border": ("border_code", "border_name"),
+    "country": "country_code", "state": "state_code", "hs4": "hs4_code",
+    "section": "section_code", "mode": "mode_code", "factor": "factor_code",
+    "product": "product_code", "border": "border_code",
 }
+LOOKUP_DIMENSIONS = ("hs4", "section", "factor")
+
+
+def _sums(with_rows: bool = True) -> list[Column]:
+    out = [F.sum("fob").alias("fob"), F.sum("kg").alias("kg")]
+    if with_rows:
+        out.append(F.count(F.lit(1)).alias("rows"))
+    return out
 
 
 def top_codes(per_code_flow: DataFrame, code: str, n: int) -> DataFrame:
@@ -34,34 +39,34 @@ def top_codes(per_code_flow: DataFrame, code: str, n: int) -> DataFrame:
     return totals.orderBy(F.col("total_fob").desc_nulls_last(), F.col(code).asc_nulls_last()).limit(n)
 
 
-def top_by_dimension(records: DataFrame, dimension: str, n: int) -> DataFrame:
+def _decode(df: DataFrame, code: str, names: DataFrame, name: str) -> DataFrame:
+    return df.join(names.select(F.col("code").alias(code), F.col("name").alias(name)), code, "left")
+
+
+def top_by_dimension(records: DataFrame, dimension: str, n: int, names: DataFrame) -> DataFrame:
     """The n codes of ``dimension`` with most FOB over the flows present in
     ``records``, one row per (code, flow) with name, FOB, kg, rows, total."""
     if dimension not in RANKING_DIMENSIONS:
         raise ValueError(f"unknown dimension {dimension!r}")
-    code, name = RANKING_DIMENSIONS[dimension]
-    per = (records.where(F.col(code).isNotNull())
-           .groupBy(code, "flow").agg(F.first(name, ignorenulls=True).alias("name"),
-                                      F.sum("fob").alias("fob"), F.sum("kg").alias("kg"),
-                                      F.count(F.lit(1)).alias("rows")))
+    code = RANKING_DIMENSIONS[dimension]
+    per = records.where(F.col(code).isNotNull()).groupBy(code, "flow").agg(*_sums())
     winners = top_codes(per, code, n)
-    out = per.join(F.broadcast(winners), code)
+    out = _decode(per.join(F.broadcast(winners), code), code, names, "name")
     return out.select(
         F.col(code).alias("code"), F.coalesce(F.col("name"), F.col(code)).alias("name"),
         "flow", "fob", "kg", "rows", "total_fob",
     ).orderBy(F.col("total_fob").desc_nulls_last(), F.col("code").asc_nulls_last(), "flow")
 
 
-def top_municipalities(records: DataFrame, n: int) -> DataFrame:
+def top_municipalities(records: DataFrame, n: int, municipalities: DataFrame, states: DataFrame) -> DataFrame:
     """The n municipalities with most FOB over the records, split by declared
     state and flow."""
     recs = records.where(F.col("municipality_code").isNotNull())
-    per = recs.groupBy("municipality_code", "state_code", "flow").agg(
-        F.first("municipality_name", ignorenulls=True).alias("municipality_name"),
-        F.first("state_name", ignorenulls=True).alias("state_name"),
-        F.sum("fob").alias("fob"), F.sum("kg").alias("kg"))
+    per = recs.groupBy("municipality_code", "state_code", "flow").agg(*_sums(False))
     winners = top_codes(per, "municipality_code", n)
     out = per.join(F.broadcast(winners), "municipality_code")
+    out = _decode(out, "municipality_code", municipalities, "municipality_name")
+    out = _decode(out, "state_code", states, "state_name")
     return out.select(
         "municipality_code",
         F.coalesce(F.col("municipality_name"), F.col("municipality_code")).alias("municipality_name"),
@@ -83,36 +88,37 @@ def top_operations(enriched: DataFrame, limit: int) -> DataFrame:
     return enriched.select(*TOP_OPERATION_COLUMNS).orderBy(*order).limit(limit)
 
 
-def truckloads(enriched: DataFrame, n: int) -> DataFrame:
+def truckloads(records: DataFrame, n: int, products: DataFrame) -> DataFrame:
     """Per flow and product: tonnes and 15-tonne truckloads (both rounded
     half away from zero from the kg sum), FOB and rows; the n groups with most
     trucks, then FOB."""
-    per = enriched.groupBy("flow", "product_code").agg(
-        F.first("product_name", ignorenulls=True).alias("product_name"),
-        F.sum("kg").alias("kg"), F.sum("fob").alias("fob"), F.count(F.lit(1)).alias("rows"))
-    out = per.select(
-        "flow", "product_code", "product_name",
+    per = records.groupBy("flow", "product_code").agg(*_sums())
+    top = per.select(
+        "flow", "product_code",
         F.round(F.col("kg") / 1000.0).alias("tonnes"),
         F.round(F.col("kg") / 15000.0).alias("trucks"),
-        "fob", "rows")
-    return out.orderBy(F.col("trucks").desc_nulls_last(), F.col("fob").desc_nulls_last(),
-                       F.col("product_code").asc_nulls_last(), "flow").limit(n)
+        "fob", "rows",
+    ).orderBy(F.col("trucks").desc_nulls_last(), F.col("fob").desc_nulls_last(),
+              F.col("product_code").asc_nulls_last(), "flow").limit(n)
+    out = _decode(top, "product_code", products, "product_name")
+    return out.select("flow", "product_code", "product_name", "tonnes", "trucks", "fob", "rows").orderBy(
+        F.col("trucks").desc_nulls_last(), F.col("fob").desc_nulls_last(),
+        F.col("product_code").asc_nulls_last(), "flow")
 
 
-def border_label(border_code, border_name):
+def border_label(border_code: Column, border_name: Column) -> Column:
     """The display name of a post: its cleaned name, or its code."""
     return clean_border_name(F.coalesce(border_name, border_code))
 
 
-def border_top_products(enriched: DataFrame, n: int) -> DataFrame:
+def border_top_products(records: DataFrame, n: int, borders: DataFrame, products: DataFrame) -> DataFrame:
     """Per (border post, flow) the n products with the most unrounded kg."""
-    per = enriched.groupBy("border_code", "flow", "product_code").agg(
-        F.first("border_name", ignorenulls=True).alias("border_name"),
-        F.first("product_name", ignorenulls=True).alias("product_name"),
-        F.sum("kg").alias("kg"), F.sum("fob").alias("fob"), F.count(F.lit(1)).alias("rows"))
+    per = records.groupBy("border_code", "flow", "product_code").agg(*_sums())
     w = Window.partitionBy("border_code", "flow").orderBy(
         F.col("kg").desc_nulls_last(), F.col("product_code").asc_nulls_last())
     ranked = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    ranked = _decode(ranked, "border_code", borders, "border_name")
+    ranked = _decode(ranked, "product_code", products, "product_name")
     return ranked.select(
         "border_code", border_label(F.col("border_code"), F.col("border_name")).alias("border_label"),
         "flow", F.col("rank").cast("int"), "product_code", "product_name",
@@ -120,37 +126,33 @@ def border_top_products(enriched: DataFrame, n: int) -> DataFrame:
     ).orderBy(F.col("border_code").asc_nulls_last(), "flow", "rank")
 
 
-def border_leading_heading(enriched: DataFrame) -> DataFrame:
+def border_leading_heading(records: DataFrame, headings: DataFrame) -> DataFrame:
     """Per (border post, flow) the HS4 heading with the most FOB."""
-    per = enriched.groupBy("border_code", "flow", "hs4_code").agg(
-        F.first("hs4_name", ignorenulls=True).alias("hs4_name"), F.sum("fob").alias("fob"))
+    per = records.groupBy("border_code", "flow", "hs4_code").agg(F.sum("fob").alias("fob"))
     w = Window.partitionBy("border_code", "flow").orderBy(
         F.col("fob").desc_nulls_last(), F.col("hs4_code").asc_nulls_last())
-    best = per.withColumn("rn", F.row_number().over(w)).where("rn = 1")
+    best = _decode(per.withColumn("rn", F.row_number().over(w)).where("rn = 1"), "hs4_code", headings, "hs4_name")
     return best.select("border_code", "flow", "hs4_code",
                        F.coalesce(F.col("hs4_name"), F.col("hs4_code")).alias("hs4_label"), "fob")
 
 
-def border_comparison(enriched: DataFrame) -> DataFrame:
+def border_comparison(records: DataFrame, border_dim: DataFrame) -> DataFrame:
     """FOB, kg and rows per (border post, flow), named by the cleaned name."""
-    per = enriched.groupBy("border_code", "flow").agg(
-        F.first("border_clean_name", ignorenulls=True).alias("clean"),
-        F.sum("fob").alias("fob"), F.sum("kg").alias("kg"), F.count(F.lit(1)).alias("rows"))
-    return per.select(
-        "border_code", F.coalesce(F.col("clean"), F.col("border_code")).alias("name"),
+    per = records.groupBy("border_code", "flow").agg(*_sums())
+    named = per.join(border_dim.select("border_code", "clean_name"), "border_code", "left")
+    return named.select(
+        "border_code", F.coalesce(F.col("clean_name"), F.col("border_code")).alias("name"),
         "flow", "fob", "kg", "rows",
     ).orderBy(F.col("border_code").asc_nulls_last(), "flow")
 
 
-def factor_composition(enriched: DataFrame) -> DataFrame:
+def factor_composition(records: DataFrame, factors: DataFrame) -> DataFrame:
     """Top ten aggregate factors by FOB over flows, merged by name, with each
     name's share of their combined FOB."""
-    per = (enriched.where(F.col("factor_code").isNotNull())
-           .groupBy("factor_code", "flow").agg(
-               F.first("factor_name", ignorenulls=True).alias("factor_name"),
-               F.sum("fob").alias("fob")))
+    per = (records.where(F.col("factor_code").isNotNull())
+           .groupBy("factor_code", "flow").agg(F.sum("fob").alias("fob")))
     winners = top_codes(per, "factor_code", 10)
-    top = per.join(F.broadcast(winners), "factor_code")
+    top = _decode(per.join(F.broadcast(winners), "factor_code"), "factor_code", factors, "factor_name")
     by_name = top.groupBy(F.coalesce(F.col("factor_name"), F.col("factor_code")).alias("name")).agg(
         F.sum("fob").alias("fob"))
     # At most ten rows: a window over all of them is a bounded single task.
@@ -172,7 +174,8 @@ def border_options(current: DataFrame, border_dim: DataFrame) -> DataFrame:
     name = F.when(F.col("clean_name").isNull() | (F.col("clean_name") == ""), F.col("border_code")) \
         .otherwise(F.col("clean_name"))
     named = named.withColumn("name", name)
+    # Posts are bounded by the border-post table plus unknown codes.
     shared = F.count(F.lit(1)).over(Window.partitionBy("name"))
-    label = F.when(shared > 1, F.concat(F.col("name"), F.lit(" ("), F.right(F.col("border_code"), F.lit(4)), F.lit(")"))) \
-        .otherwise(F.col("name"))
+    suffix = F.concat(F.col("name"), F.lit(" ("), F.right(F.col("border_code"), F.lit(4)), F.lit(")"))
+    label = F.when(shared > 1, suffix).otherwise(F.col("name"))
     return named.select("border_code", label.alias("label")).orderBy("label", "border_code")

@@ -22,10 +22,21 @@ BROADCAST_MAX_ROWS = 2_000_000
 RELEASE_KEY = ("source_file", "release_at")
 
 
+# Size checks already made in this process, by the plan's semantic hash. The
+# decision only picks a join strategy, never the rows, so a stale entry can
+# cost speed but not correctness.
+_CHECKED: dict[tuple[str, int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast for ``df`` only when its counted size is within
-    ``max_rows``; otherwise leave the join strategy to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    ``max_rows``; otherwise leave the join strategy to the planner, which
+    shuffles both sides (and splits hot keys under adaptive execution). The
+    count runs once per distinct plan and session."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.count() <= max_rows
+    return F.broadcast(df) if _CHECKED[key] else df
 
 
 def latest_releases(lines: DataFrame) -> DataFrame:

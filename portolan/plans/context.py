@@ -38,6 +38,12 @@ class TradeData:
     def current_municipal(self) -> DataFrame:
         return current_rows(self.tables.municipal_lines())
 
+    @cached_property
+    def coded(self) -> DataFrame:
+        """Current product-grain rows with the codes reached through the
+        product (HS4, HS2, section, factor); no names."""
+        return self.current.join(self.dims.lookup_codes, "product_code", "left")
+
     @cached_property
     def enriched(self) -> DataFrame:
         """Current product-grain rows decoded with every dimension. Joins whose

@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.operators import catalog, metrics, rankings
+from portolan.operators import catalog, metrics, rankings, reports
 from portolan.operators.enrich import ENRICHED_MUNICIPAL_COLUMNS, ENRICHED_PRODUCT_COLUMNS
 from portolan.operators.filters import (
     FLOWS, Filters, filter_municipal_grain, filter_product_grain, selected_flows)
 from portolan.plans.context import TradeData
+from portolan.session import work_folder
+from portolan.sources.csv_files import export_csv
 
 BOTH = FLOWS
 
@@ -150,8 +152,9 @@ def top_by_dimension(spark: SparkSession, folder: str, dimension: str = "country
                      flows: Sequence[str] = BOTH) -> DataFrame:
     """The n codes of a dimension with most FOB over the selected flows."""
     data = TradeData(spark, folder)
-    recs = filter_product_grain(data.enriched, Filters(flows=tuple(flows)))
-    return rankings.top_by_dimension(recs, dimension, n)
+    records = data.coded if dimension in rankings.LOOKUP_DIMENSIONS else data.current
+    recs = filter_product_grain(records, Filters(flows=tuple(flows)))
+    return rankings.top_by_dimension(recs, dimension, n, data.dims.names(dimension))
 
 
 def top_municipalities(spark: SparkSession, folder: str, n: int = 15, flows: Sequence[str] = BOTH,
@@ -160,8 +163,11 @@ def top_municipalities(spark: SparkSession, folder: str, n: int = 15, flows: Seq
     """The n municipalities with most FOB, split by declared state and flow."""
     f = Filters(flows=tuple(flows), years=tuple(years), country_codes=tuple(country_codes),
                 state_codes=tuple(state_codes))
-    recs = filter_municipal_grain(TradeData(spark, folder).enriched_municipal, f)
-    return rankings.top_municipalities(recs, n)
+    data = TradeData(spark, folder)
+    recs = filter_municipal_grain(data.current_municipal, f)
+    municipalities = data.dims.municipality.select(
+        F.col("municipality_code").alias("code"), F.col("municipality_name").alias("name"))
+    return rankings.top_municipalities(recs, n, municipalities, data.dims.names("state"))
 
 
 def top_operations(spark: SparkSession, folder: str, limit: int = 500,
@@ -173,40 +179,47 @@ def top_operations(spark: SparkSession, folder: str, limit: int = 500,
 
 def truckloads(spark: SparkSession, folder: str, n: int = 200, flows: Sequence[str] = BOTH) -> DataFrame:
     """Tonnes and 15-tonne truckloads per flow and product, top n."""
-    recs = filter_product_grain(TradeData(spark, folder).enriched, Filters(flows=tuple(flows)))
-    return rankings.truckloads(recs, n)
+    data = TradeData(spark, folder)
+    recs = filter_product_grain(data.current, Filters(flows=tuple(flows)))
+    return rankings.truckloads(recs, n, data.dims.names("product"))
 
 
-def _border_records(data: TradeData, border_codes: Sequence[str], flows: Sequence[str] = BOTH) -> DataFrame:
-    return filter_product_grain(data.enriched, Filters(flows=tuple(flows), border_codes=tuple(border_codes)))
+def _border_records(records: DataFrame, border_codes: Sequence[str], flows: Sequence[str] = BOTH) -> DataFrame:
+    return filter_product_grain(records, Filters(flows=tuple(flows), border_codes=tuple(border_codes)))
 
 
 def border_leading_heading(spark: SparkSession, folder: str, border_codes: Sequence[str] = ()) -> DataFrame:
     """Per border post and flow, the HS4 heading with most FOB (both flows)."""
-    return rankings.border_leading_heading(_border_records(TradeData(spark, folder), border_codes))
+    data = TradeData(spark, folder)
+    return rankings.border_leading_heading(_border_records(data.coded, border_codes), data.dims.names("hs4"))
 
 
 def border_top_products(spark: SparkSession, folder: str, n: int = 10,
                         flows: Sequence[str] = BOTH) -> DataFrame:
     """Per border post and flow, the n products with most kg."""
-    return rankings.border_top_products(_border_records(TradeData(spark, folder), (), flows), n)
+    data = TradeData(spark, folder)
+    return rankings.border_top_products(_border_records(data.current, (), flows), n,
+                                        data.dims.names("border"), data.dims.names("product"))
 
 
 def border_comparison(spark: SparkSession, folder: str, border_codes: Sequence[str] = ()) -> DataFrame:
     """FOB, kg and rows per border post and flow, both flows."""
-    return rankings.border_comparison(_border_records(TradeData(spark, folder), border_codes))
+    data = TradeData(spark, folder)
+    return rankings.border_comparison(_border_records(data.current, border_codes), data.dims.border)
 
 
 def factor_composition(spark: SparkSession, folder: str, flows: Sequence[str] = BOTH) -> DataFrame:
     """Share of each of the top ten aggregate factors in their combined FOB."""
-    return rankings.factor_composition(_border_records(TradeData(spark, folder), (), flows))
+    data = TradeData(spark, folder)
+    return rankings.factor_composition(_border_records(data.coded, (), flows), data.dims.names("factor"))
 
 
 def border_period_summary(spark: SparkSession, folder: str, months_back: int = 12) -> DataFrame:
     """Per-post top-ten products over the trailing months, rolled up by label."""
     data = TradeData(spark, folder)
-    recent = metrics.trailing_window(data.current, data.enriched, months_back)
-    return rankings.border_period_summary(rankings.border_top_products(recent, 10))
+    recent = metrics.trailing_window(data.current, data.current, months_back)
+    top = rankings.border_top_products(recent, 10, data.dims.names("border"), data.dims.names("product"))
+    return rankings.border_period_summary(top)
 
 
 def border_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +233,9 @@ def border_options(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_options(spark: SparkSession, folder: str) -> DataFrame:
     """Years and named codes found in export records."""
     data = TradeData(spark, folder)
-    return catalog.dimension_options(data.enriched.where(F.col("flow") == "exp"))
+    names = [data.dims.names(d).select(F.lit(d).alias("dimension"), "code", "name")
+             for d, _, _ in catalog.OPTION_DIMENSIONS]
+    return catalog.dimension_options(data.coded.where(F.col("flow") == "exp"), names)
 
 
 def product_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,3 +246,27 @@ def product_options(spark: SparkSession, folder: str) -> DataFrame:
 def product_search(spark: SparkSession, folder: str, q: str = " ba ") -> DataFrame:
     """Traded products whose code or description contains ``q``."""
     return catalog.product_search(catalog.product_options(TradeData(spark, folder).enriched), q)
+
+
+# --- report tables ----------------------------------------------------------------
+
+def kpi_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of both flows with display labels, one row per metric."""
+    return reports.kpi_report(TradeData(spark, folder).current)
+
+
+def monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly FOB series with month, series and period labels."""
+    return reports.monthly_report(metrics.monthly_series(TradeData(spark, folder).current))
+
+
+def ranking_report(spark: SparkSession, folder: str, dimension: str = "country", n: int = 10) -> DataFrame:
+    """A dimension ranking in billions with flow labels."""
+    return reports.ranking_report(top_by_dimension(spark, folder, dimension, n))
+
+
+def operations_report(spark: SparkSession, folder: str, limit: int = 500, out: str | None = None) -> DataFrame:
+    """The largest records, export-ready; also written as CSV to ``out``."""
+    report = reports.operations_report(top_operations(spark, folder, limit))
+    export_csv(report, out or f"{work_folder(spark, 'reports')}/operations")
+    return report

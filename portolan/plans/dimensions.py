@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.operators.dimensions import conform, conform_summary, first_bloc, rejected_rows
+from portolan.operators.dimensions import conform_summary, first_bloc, rejected_rows
 from portolan.functions.labels import clean_border_name
 from portolan.plans.context import TradeData
 from portolan.session import work_folder
@@ -53,6 +53,3 @@ def dimension_build(spark: SparkSession, folder: str, out: str | None = None) ->
     target = out or work_folder(spark, "dimensions")
     return build_dimensions(TradeData(spark, folder), target)
 
-
-__all__ = ["dim_conform", "dim_country", "dim_border_labels", "dimension_build", "build_dimensions",
-           "conform"]

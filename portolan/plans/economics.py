@@ -17,7 +17,7 @@ def bloc_trade_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def hs_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """FOB and kg per flow at section, chapter and heading level, plus totals."""
-    return economics.hs_hierarchy_rollup(TradeData(spark, folder).enriched)
+    return economics.hs_hierarchy_rollup(TradeData(spark, folder).coded)
 
 
 def state_partner_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def new_markets(spark: SparkSession, folder: str, base_year: int = 2025, target_
 
 
 def _rca(data: TradeData, year: int) -> DataFrame:
-    exports = data.enriched.where((F.col("flow") == "exp") & (F.col("year") == year))
+    exports = data.coded.where((F.col("flow") == "exp") & (F.col("year") == year))
     return economics.revealed_comparative_advantage(exports)
 
 
@@ -88,7 +88,7 @@ def approx_distinct_products_by_border(spark: SparkSession, folder: str) -> Data
 
 def approx_unit_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate price percentiles per HS4 heading and flow."""
-    return distribution.approx_unit_price_quantiles(TradeData(spark, folder).enriched)
+    return distribution.approx_unit_price_quantiles(TradeData(spark, folder).coded)
 
 
 def approx_heavy_partners(spark: SparkSession, folder: str) -> DataFrame:
