@@ -138,14 +138,13 @@ class Dimensions:
             code, name = f"{dimension}_code", f"{dimension}_name"
             return (self.hs.where(F.col(code).isNotNull()).groupBy(code)
                     .agg(F.min(name).alias("name")).select(F.col(code).alias("code"), "name"))
-        source = {"country": (self.country, "country_code", "country_name"),
-                  "state": (self.state, "state_code", "state_name"),
-                  "mode": (self.mode, "mode_code", "mode_name"),
-                  "factor": (self.factor, "factor_code", "factor_name"),
-                  "product": (self.product, "product_code", "product_name"),
-                  "border": (self.border, "border_code", "border_name")}[dimension]
-        df, code, name = source
-        return df.select(F.col(code).alias("code"), F.col(name).alias("name"))
+        attribute, code, name = {"country": ("country", "country_code", "country_name"),
+                                 "state": ("state", "state_code", "state_name"),
+                                 "mode": ("mode", "mode_code", "mode_name"),
+                                 "factor": ("factor", "factor_code", "factor_name"),
+                                 "product": ("product", "product_code", "product_name"),
+                                 "border": ("border", "border_code", "border_name")}[dimension]
+        return getattr(self, attribute).select(F.col(code).alias("code"), F.col(name).alias("name"))
 
     @cached_property
     def lookup_codes(self) -> DataFrame:
@@ -169,9 +168,4 @@ class Dimensions:
         ]
 
     def conformed(self, name: str) -> DataFrame:
-        return {
-            "product": self.product, "hs": self.hs, "country": self.country,
-            "state": self.state, "municipality": self.municipality,
-            "border_post": self.border, "mode": self.mode, "factor": self.factor,
-            "unit": self.unit,
-        }[name]
+        return getattr(self, "border" if name == "border_post" else name)

@@ -18,31 +18,28 @@ def _zero_if_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(0.0))
 
 
-def requested_flows(spark, flows: list[str]) -> DataFrame:
-    return spark.createDataFrame([(f, i) for i, f in enumerate(flows)], "flow string, flow_order int")
-
-
 def flow_kpis(records: DataFrame, flows: list[str]) -> DataFrame:
     """One row per requested flow, zeros when it has no rows. Import CIF sums
-    the row-level CIF, so rows with a NULL part are skipped."""
-    agg = records.where(F.col("flow").isin(flows)).groupBy("flow").agg(
-        F.sum("fob").alias("fob"), F.sum("kg").alias("kg"), F.count(F.lit(1)).alias("rows"),
-        F.sum("quantity").alias("quantity"), F.sum("cif").alias("cif"))
-    req = requested_flows(records.sparkSession, flows)
-    out = req.join(F.broadcast(agg), "flow", "left")
-    fob, kg = _zero_if_null(F.col("fob")), _zero_if_null(F.col("kg"))
-    cif = F.when(F.col("flow") == "imp", _zero_if_null(F.col("cif")))
-    return out.select(
-        "flow",
-        fob.alias("fob"),
-        kg.alias("kg"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        _zero_if_null(F.col("quantity")).alias("quantity"),
-        F.when(kg == 0, F.lit(0.0)).otherwise(F.try_divide(fob, kg)).alias("avg_price"),
-        cif.alias("cif"),
-        (cif - fob).alias("cif_minus_fob"),
-        "flow_order",
-    ).orderBy("flow_order").drop("flow_order")
+    the row-level CIF, so rows with a NULL part are skipped. One global
+    aggregate of per-flow sums, turned into one row per flow."""
+    def s(flow: str, c: str) -> Column:
+        return _zero_if_null(F.sum(F.when(F.col("flow") == flow, F.col(c))))
+    aggs = []
+    for f in flows:
+        aggs += [s(f, "fob").alias(f"{f}_fob"), s(f, "kg").alias(f"{f}_kg"),
+                 F.count_if(F.col("flow") == f).cast("long").alias(f"{f}_rows"),
+                 s(f, "quantity").alias(f"{f}_quantity"), s(f, "cif").alias(f"{f}_cif")]
+    totals = records.where(F.col("flow").isin(flows)).agg(*aggs)
+    rows = []
+    for f in flows:
+        fob, kg = F.col(f"{f}_fob"), F.col(f"{f}_kg")
+        cif = F.col(f"{f}_cif") if f == "imp" else F.lit(None).cast("double")
+        rows.append(F.struct(
+            F.lit(f).alias("flow"), fob.alias("fob"), kg.alias("kg"), F.col(f"{f}_rows").alias("rows"),
+            F.col(f"{f}_quantity").alias("quantity"),
+            F.when(kg == 0, F.lit(0.0)).otherwise(F.try_divide(fob, kg)).alias("avg_price"),
+            cif.alias("cif"), (cif - fob).alias("cif_minus_fob")))
+    return totals.select(F.inline(F.array(*rows)))
 
 
 def balance_totals(records: DataFrame, flows: list[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.operators import distribution, economics
+from portolan.operators import clusters, distribution, economics, metrics, seasonal
 from portolan.plans.context import TradeData
 
 
@@ -94,3 +94,16 @@ def approx_unit_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_partners(spark: SparkSession, folder: str) -> DataFrame:
     """Partners holding at least one percent of a flow's FOB in a year."""
     return distribution.heavy_partners(TradeData(spark, folder).current)
+
+
+def monthly_fob_forecast(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
+    """Forecast FOB per flow and HS section for the months after the latest
+    export period: same month a year earlier times trailing growth."""
+    data = TradeData(spark, folder)
+    latest = metrics.latest_period(data.current).scalar()
+    return seasonal.forecast(seasonal.monthly_history(data.coded), latest, horizon)
+
+
+def product_trade_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Products grouped by seasonal, partner and border-post profile."""
+    return clusters.trade_clusters(TradeData(spark, folder).current, k)

@@ -20,6 +20,30 @@ CODE_TABLES = (
 )
 OTHER_TABLES = ("control_totals", "file_heads")
 
+_FACT_COMMON = "source_file string, release_at timestamp, line_no bigint, flow string, year int, month int"
+
+# Stored schemas; reading with them skips inferring each file's footer.
+SCHEMAS = {
+    "trade_lines": _FACT_COMMON + ", product_code string, unit_code string, country_code string, "
+                   "state_code string, mode_code string, border_code string, quantity double, kg double, "
+                   "fob double, freight double, insurance double",
+    "municipal_lines": _FACT_COMMON + ", hs4_code string, country_code string, state_code string, "
+                       "municipality_code string, kg double, fob double",
+    "control_totals": "file_name string, line_no bigint, row_count string, kg string, fob string, quantity string",
+    "file_heads": "file_name string, file_group string, stored_last_modified string, stored_length bigint, "
+                  "stored_sha256 string, remote_last_modified string, remote_length bigint, checked_at timestamp",
+    "product_codes": "product_code string, product_name string, hs6_code string, factor_code string, "
+                     "unit_code string",
+    "hs_codes": "hs6_code string, hs6_name string, hs4_code string, hs4_name string, hs2_code string, "
+                "hs2_name string, section_code string, section_name string",
+    "country_codes": "country_code string, country_iso3 string, country_name string",
+    "country_blocs": "country_code string, line_no bigint, bloc_name string",
+    "state_codes": "state_code string, state_id string, state_name string, region_name string",
+    "municipality_codes": "municipality_code string, municipality_name string, state_code string",
+    "border_posts": "border_code string, border_name string",
+    "code_lists": "list_name string, code string, name string, group_name string",
+}
+
 
 @dataclass(frozen=True)
 class TradeTables:
@@ -29,7 +53,10 @@ class TradeTables:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        reader = self.spark.read
+        if name in SCHEMAS:
+            reader = reader.schema(SCHEMAS[name])
+        return reader.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
     def trade_lines(self) -> DataFrame:
         return self.table("trade_lines")
