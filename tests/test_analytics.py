@@ -157,3 +157,14 @@ def test_clusters_group_identical_profiles(spark):
         rows += [dict(product_code=p, month=m, fob=1.0 if m <= 6 else 10.0, country_code=f"{m:03d}") for m in range(1, 13)]
     out = {r["product_code"]: r["cluster"] for r in clusters.trade_clusters(trade_lines(spark, rows), k=2).collect()}
     assert out["A"] == out["B"] == out["C"] and out["X"] == out["Y"] and out["A"] != out["X"]
+
+
+def test_hot_groups_take_the_sort_path_with_same_result(spark):
+    rows = [dict(product_code="P", kg=1.0, fob=float(10 + (i % 7)), line_no=i) for i in range(60)]
+    rows += [dict(product_code="P", kg=1.0, fob=900.0, line_no=999)]
+    rows += [dict(product_code="R", kg=2.0, fob=float(20 + (i % 3)), line_no=1000 + i) for i in range(25)]
+    rows += [dict(product_code="R", kg=1.0, fob=400.0, line_no=2000)]
+    lines = trade_lines(spark, rows)
+    fast = sorted(tuple(r) for r in distribution.unit_price_outliers(lines).collect())
+    split = sorted(tuple(r) for r in distribution.unit_price_outliers(lines, in_task_max=30).collect())
+    assert fast == split and {r[1] for r in fast} == {999, 2000}
