@@ -80,12 +80,23 @@ TOP_OPERATION_COLUMNS = ("flow", "year", "month", "country_name", "state_name",
                          "kg", "fob")
 
 
-def top_operations(enriched: DataFrame, limit: int) -> DataFrame:
+def fob_threshold(records: DataFrame, limit: int) -> Column:
+    """The ``limit``-th largest non-NULL FOB as a scalar, NULL when there are
+    fewer such records. Every record of a top-``limit`` list by FOB has at
+    least this FOB, so the list can be cut to these before decoding."""
+    top = records.where(F.col("fob").isNotNull()).select("fob").orderBy(F.col("fob").desc()).limit(limit)
+    return top.agg(F.when(F.count(F.lit(1)) >= limit, F.min("fob")).alias("t")).scalar()
+
+
+def top_operations(records: DataFrame, limit: int, decode) -> DataFrame:
     """The ``limit`` largest records by FOB, ties broken by every other output
-    column ascending with NULLs last."""
+    column ascending with NULLs last. Only the candidates (FOB at or above
+    the ``limit``-th largest) are decoded with ``decode``."""
+    threshold = fob_threshold(records, limit)
+    candidates = records.where(threshold.isNull() | (F.col("fob") >= threshold))
     order = [F.col("fob").desc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in TOP_OPERATION_COLUMNS if c != "fob"]
-    return enriched.select(*TOP_OPERATION_COLUMNS).orderBy(*order).limit(limit)
+    return decode(candidates).select(*TOP_OPERATION_COLUMNS).orderBy(*order).limit(limit)
 
 
 def truckloads(records: DataFrame, n: int, products: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from portolan.operators import catalog, metrics, rankings, reports
 from portolan.operators.enrich import ENRICHED_MUNICIPAL_COLUMNS, ENRICHED_PRODUCT_COLUMNS
+from portolan.operators.enrich import enrich_product as enrich_product_records
 from portolan.operators.filters import (
     FLOWS, Filters, filter_municipal_grain, filter_product_grain, selected_flows)
 from portolan.plans.context import TradeData
@@ -173,8 +174,9 @@ def top_municipalities(spark: SparkSession, folder: str, n: int = 15, flows: Seq
 def top_operations(spark: SparkSession, folder: str, limit: int = 500,
                    flows: Sequence[str] = BOTH) -> DataFrame:
     """The largest decoded records by FOB."""
-    recs = filter_product_grain(TradeData(spark, folder).enriched, Filters(flows=tuple(flows)))
-    return rankings.top_operations(recs, limit)
+    data = TradeData(spark, folder)
+    recs = filter_product_grain(data.current, Filters(flows=tuple(flows)))
+    return rankings.top_operations(recs, limit, lambda rows: enrich_product_records(rows, data.dims))
 
 
 def truckloads(spark: SparkSession, folder: str, n: int = 200, flows: Sequence[str] = BOTH) -> DataFrame:

@@ -45,7 +45,7 @@ def snapshot_tables(data: TradeData, filters: Filters) -> dict[str, DataFrame]:
         "border_top_products": rankings.border_top_products(selected, 10, dims.names("border"),
                                                             dims.names("product")),
         "truckloads": rankings.truckloads(selected, 200, dims.names("product")),
-        "top_operations": rankings.top_operations(enrich_product(selected, dims), 500),
+        "top_operations": rankings.top_operations(selected, 500, lambda rows: enrich_product(rows, dims)),
     }
 
 
