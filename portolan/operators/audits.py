@@ -47,6 +47,32 @@ def release_revision_diff(lines: DataFrame) -> DataFrame:
     return out.withColumn("fob_change", F.col("fob_curr") - F.col("fob_prev"))
 
 
+def revision_impact(lines: DataFrame) -> DataFrame:
+    """Per flow and month: how the latest release of the revised files
+    changed records, FOB and kg against their previous release."""
+    both = latest_and_previous(lines)
+    prev, curr = F.col("which") == "prev", F.col("which") == "curr"
+
+    def side(cond: Column, c: str) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0.0))
+
+    out = both.groupBy("flow", "year", "month").agg(
+        F.count_distinct("source_file").cast("long").alias("revised_files"),
+        F.count_if(prev).cast("long").alias("rows_prev"),
+        F.count_if(curr).cast("long").alias("rows_curr"),
+        side(prev, "fob").alias("fob_prev"), side(curr, "fob").alias("fob_curr"),
+        side(prev, "kg").alias("kg_prev"), side(curr, "kg").alias("kg_curr"),
+    )
+    fob_change = F.col("fob_curr") - F.col("fob_prev")
+    return out.select(
+        "flow", "year", "month", "revised_files", "rows_prev", "rows_curr",
+        (F.col("rows_curr") - F.col("rows_prev")).alias("rows_change"),
+        "fob_prev", "fob_curr", fob_change.alias("fob_change"),
+        F.when(F.col("fob_prev") != 0, fob_change * 100.0 / F.col("fob_prev")).alias("fob_change_pct"),
+        "kg_prev", "kg_curr", (F.col("kg_curr") - F.col("kg_prev")).alias("kg_change"),
+    )
+
+
 def late_row_audit(lines: DataFrame) -> DataFrame:
     """Records the latest release added or withdrew, as multisets of
     content, for months its previous release already covered."""

@@ -52,6 +52,20 @@ def revealed_comparative_advantage(spark: SparkSession, folder: str, year: int =
     return _rca(TradeData(spark, folder), year)
 
 
+def state_diversification_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and year: HS4 headings exported and headings with revealed
+    comparative advantage (RCA within that year), to follow diversification."""
+    exports = TradeData(spark, folder).coded.where(F.col("flow") == "exp")
+    return economics.diversification_trend(economics.advantage_by_year(exports))
+
+
+def unit_value_index_by_section(spark: SparkSession, folder: str, base_year: int = 2025) -> DataFrame:
+    """Monthly Laspeyres unit-value and volume indices per flow and HS
+    section against the base year's prices and quantities, separating price
+    from quantity changes."""
+    return economics.unit_value_index(TradeData(spark, folder).coded, base_year)
+
+
 def product_proximity(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
     """Product-space proximity between HS4 headings."""
     return economics.product_proximity(_rca(TradeData(spark, folder), year))

@@ -53,6 +53,15 @@ def release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
     return audits.release_revision_diff(TradeData(spark, folder).tables.trade_lines())
 
 
+def revision_impact_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per grain, flow and month: how much the latest releases changed
+    records, FOB and kg against the previous releases, for release notes."""
+    tables = TradeData(spark, folder).tables
+    product = audits.revision_impact(tables.trade_lines()).select(F.lit("product").alias("grain"), "*")
+    municipal = audits.revision_impact(tables.municipal_lines()).select(F.lit("municipality").alias("grain"), "*")
+    return product.unionByName(municipal)
+
+
 def late_row_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Records a revision added or withdrew for already covered months."""
     return audits.late_row_audit(TradeData(spark, folder).tables.trade_lines())

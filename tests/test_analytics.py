@@ -168,3 +168,56 @@ def test_hot_groups_take_the_sort_path_with_same_result(spark):
     fast = sorted(tuple(r) for r in distribution.unit_price_outliers(lines).collect())
     split = sorted(tuple(r) for r in distribution.unit_price_outliers(lines, in_task_max=30).collect())
     assert fast == split and {r[1] for r in fast} == {999, 2000}
+
+
+def test_unit_value_index_by_hand(spark):
+    # Section of both products comes through the product lookup; here it is given.
+    rows = [
+        dict(product_code="A", year=2025, month=1, kg=10.0, fob=100.0),   # p0 = 10
+        dict(product_code="A", year=2025, month=2, kg=10.0, fob=100.0),
+        dict(product_code="B", year=2025, month=1, kg=5.0, fob=100.0),    # p0 = 20
+        dict(product_code="A", year=2026, month=1, kg=4.0, fob=60.0),     # p = 15
+        dict(product_code="B", year=2026, month=1, kg=1.0, fob=None),     # no price: not matched
+        dict(product_code="C", year=2026, month=1, kg=2.0, fob=50.0),     # not in the base
+        dict(product_code="A", year=2026, month=2, kg=0.0, fob=10.0),     # no kg: not matched
+        dict(product_code=None, year=2026, month=1, kg=3.0, fob=3.0),     # no product: left out
+    ]
+    coded = trade_lines(spark, rows).withColumn("section_code", F.lit("I"))
+    got = {(r["year"], r["month"]): r for r in economics.unit_value_index(coded, 2025).collect()}
+    assert set(got) == {(2025, 1), (2025, 2), (2026, 1), (2026, 2)}
+    # Base: A has fob0 200, kg0 20; B has fob0 100, kg0 5; base FOB 300 (25 a month).
+    jan = got[(2026, 1)]
+    assert jan["products"] == 3 and jan["matched_products"] == 1
+    assert jan["unit_value_index"] == pytest.approx(100 * (15 * 20) / 200)
+    assert jan["volume_index"] == pytest.approx(100 * (10 * 4) / 25)
+    assert jan["fob"] == pytest.approx(110.0) and jan["matched_fob"] == pytest.approx(60.0)
+    feb = got[(2026, 2)]
+    assert feb["matched_products"] == 0 and feb["unit_value_index"] is None
+    assert feb["volume_index"] == pytest.approx(0.0)
+    base_jan = got[(2025, 1)]
+    assert base_jan["unit_value_index"] == pytest.approx(100 * (10 * 20 + 20 * 5) / 300)
+
+
+def test_diversification_trend_counts_and_change(spark):
+    rows = [
+        # 2025: S1 leads heading H1, S2 leads H2; both export both.
+        dict(state_code="S1", product_code="H1", year=2025, fob=90.0),
+        dict(state_code="S1", product_code="H2", year=2025, fob=10.0),
+        dict(state_code="S2", product_code="H1", year=2025, fob=10.0),
+        dict(state_code="S2", product_code="H2", year=2025, fob=90.0),
+        # 2026: S3's negative total gives it no row, but it still counts in the
+        # heading and year totals: H1 = 25, all = 95. S1's RCA is
+        # (30/100)/(25/95) = 1.14 in H1 and (70/100)/(70/95) = 0.95 in H2.
+        dict(state_code="S1", product_code="H1", year=2026, fob=30.0),
+        dict(state_code="S1", product_code="H2", year=2026, fob=70.0),
+        dict(state_code="S3", product_code="H1", year=2026, fob=-5.0),
+        dict(state_code=None, product_code="H1", year=2026, fob=99.0),   # no state: left out
+    ]
+    lines = trade_lines(spark, rows).withColumn("hs4_code", F.col("product_code"))
+    got = {(r["state_code"], r["year"]): r for r in
+           economics.diversification_trend(economics.advantage_by_year(lines)).collect()}
+    assert set(got) == {("S1", 2025), ("S2", 2025), ("S1", 2026)}
+    assert got[("S1", 2025)]["headings_exported"] == 2 and got[("S1", 2025)]["headings_advantaged"] == 1
+    assert got[("S1", 2025)]["advantaged_change"] is None
+    assert got[("S1", 2026)]["headings_advantaged"] == 1 and got[("S1", 2026)]["advantaged_change"] == 0
+    assert got[("S1", 2026)]["export_fob"] == pytest.approx(100.0)

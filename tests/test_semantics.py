@@ -191,6 +191,19 @@ def test_late_rows_count_multisets(spark):
     assert rows(out, "month", "late_rows", "withdrawn_rows") == [(1, 2, 1)]
 
 
+def test_revision_impact_by_month(spark):
+    f, g = "EXP_2026_000.csv", "EXP_2026_001.csv"
+    old = [dict(source_file=f, year=2026, release_at=T0, month=1, fob=10.0, kg=2.0),
+           dict(source_file=f, year=2026, release_at=T0, month=2, fob=None, kg=1.0)]
+    new = [dict(source_file=f, year=2026, release_at=T1, month=1, fob=15.0, kg=2.0),
+           dict(source_file=f, year=2026, release_at=T1, month=1, fob=5.0, kg=1.0)]
+    single = [dict(source_file=g, year=2026, release_at=T0, month=1, fob=99.0)]  # one release: not revised
+    out = audits.revision_impact(trade_lines(spark, old + new + single))
+    got = rows(out, "month", "revised_files", "rows_prev", "rows_curr", "fob_prev", "fob_curr",
+               "fob_change", "fob_change_pct", "kg_change")
+    assert got == [(1, 1, 1, 2, 10.0, 20.0, 10.0, 100.0, 1.0), (2, 1, 1, 0, 0.0, 0.0, 0.0, None, -1.0)]
+
+
 def test_product_search_rules(spark):
     opts = spark.createDataFrame([("0001", "Soja em grão"), ("0002", "Milho"), ("0003", "SOJAS")],
                                  "product_code string, product_name string")
