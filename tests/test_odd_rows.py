@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from portolan.plans import dashboard, economics, quality
+from helpers import assert_same
+from portolan.plans import dashboard, dimensions, economics, files, quality, stores
 from portolan.plans.context import TradeData
+from portolan.plans.reference_sql import available, sql
 
 ODD = data_root() / "odd"
 
@@ -24,6 +26,20 @@ def test_runs_on_odd_rows(spark, job):
     assert job(spark, str(ODD)).count() >= 0
 
 
+# Jobs whose statement does not hold on these rows by design: a heading or
+# option code that is NULL or named two ways gets no single name from the
+# jobs, while the plain statement picks one.
+NAME_CONFLICTS = {"border_leading_heading", "dimension_options"}
+MODULES = (dashboard, dimensions, economics, files, quality, stores)
+
+
+@pytest.mark.skipif(not ODD.exists(), reason="no odd-rows copy of the tables")
+@pytest.mark.parametrize("name", [n for n in available() if n not in NAME_CONFLICTS])
+def test_matches_sql_on_odd_rows(spark, name):
+    job = next(getattr(m, name) for m in MODULES if hasattr(m, name))
+    assert_same(job(spark, str(ODD)), str(ODD), sql(name))
+
+
 @pytest.mark.skipif(not ODD.exists(), reason="no odd-rows copy of the tables")
 def test_enrichment_preserves_rows_and_fob(spark):
     data = TradeData(spark, str(ODD))
