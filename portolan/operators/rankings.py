@@ -11,10 +11,13 @@ a per-partition group limit before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.labels import clean_border_name
+from portolan.operators.filters import FLOWS
 
 # Dimension -> code column on records (hs4, section and factor come through
 # the product lookup).
@@ -43,15 +46,30 @@ def _decode(df: DataFrame, code: str, names: DataFrame, name: str) -> DataFrame:
     return df.join(names.select(F.col("code").alias(code), F.col("name").alias(name)), code, "left")
 
 
-def top_by_dimension(records: DataFrame, dimension: str, n: int, names: DataFrame) -> DataFrame:
-    """The n codes of ``dimension`` with most FOB over the flows present in
-    ``records``, one row per (code, flow) with name, FOB, kg, rows, total."""
+def top_by_dimension(records: DataFrame, dimension: str, n: int, names: DataFrame,
+                     flows: Sequence[str] = FLOWS) -> DataFrame:
+    """The n codes of ``dimension`` with most FOB over ``flows``, one row per
+    (code, flow) with records, with name, FOB, kg, rows and the code's total.
+
+    One aggregate per code carries the total and every flow's sums, so the
+    records are scanned and shuffled once; the n winners are taken from it
+    with a take-ordered and only then split back into one row per flow."""
     if dimension not in RANKING_DIMENSIONS:
         raise ValueError(f"unknown dimension {dimension!r}")
     code = RANKING_DIMENSIONS[dimension]
-    per = records.where(F.col(code).isNotNull()).groupBy(code, "flow").agg(*_sums())
-    winners = top_codes(per, code, n)
-    out = _decode(per.join(F.broadcast(winners), code), code, names, "name")
+    in_flows = F.col("flow").isin(*flows)
+
+    def flow_sums(flow: str) -> Column:
+        is_flow = F.col("flow") == flow
+        return F.struct(F.lit(flow).alias("flow"), F.sum(F.when(is_flow, F.col("fob"))).alias("fob"),
+                        F.sum(F.when(is_flow, F.col("kg"))).alias("kg"), F.count_if(is_flow).alias("rows"))
+
+    per_code = records.where(F.col(code).isNotNull()).groupBy(code).agg(
+        F.sum(F.when(in_flows, F.col("fob"))).alias("total_fob"),
+        F.array(*[flow_sums(f) for f in flows]).alias("by_flow"))
+    winners = per_code.orderBy(F.col("total_fob").desc_nulls_last(), F.col(code).asc_nulls_last()).limit(n)
+    per = winners.select(code, "total_fob", F.inline("by_flow")).where(F.col("rows") > 0)
+    out = _decode(per, code, names, "name")
     return out.select(
         F.col(code).alias("code"), F.coalesce(F.col("name"), F.col(code)).alias("name"),
         "flow", "fob", "kg", "rows", "total_fob",
