@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.operators.filters import period
-from portolan.operators.releases import broadcast_if_small, latest_and_previous
+from portolan.operators.releases import broadcast_within, compared_releases, latest_and_previous
 
 # Columns that identify a line rather than carry its content.
 LINE_IDENTITY = ("source_file", "release_at", "line_no")
@@ -83,7 +83,9 @@ def late_row_audit(lines: DataFrame) -> DataFrame:
                .agg(F.max(period(F.col("year"), F.col("month"))).alias("covered_to")))
     counts = both.groupBy("source_file", *content).agg(
         F.count_if(curr).alias("c"), F.count_if(prev).alias("p"))
-    counts = counts.join(broadcast_if_small(covered), "source_file") \
+    # One row per revised file: never more rows than the compared releases,
+    # whose size was checked when they were joined to the records.
+    counts = counts.join(broadcast_within(covered, compared_releases(lines)), "source_file") \
         .where(period(F.col("year"), F.col("month")) <= F.col("covered_to"))
     out = counts.groupBy("source_file", "year", "month").agg(
         F.sum(F.greatest(F.col("c") - F.col("p"), F.lit(0))).cast("long").alias("late_rows"),

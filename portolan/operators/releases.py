@@ -33,10 +33,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     ``max_rows``; otherwise leave the join strategy to the planner, which
     shuffles both sides (and splits hot keys under adaptive execution). The
     count runs once per distinct plan and session."""
+    return F.broadcast(df) if _fits(df, max_rows) else df
+
+
+def broadcast_within(df: DataFrame, bound: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast for ``df``, which the caller knows has at most as
+    many rows as ``bound``, when ``bound`` is within ``max_rows``. Reuses
+    the check already made for ``bound``, so it costs no pass of its own."""
+    return F.broadcast(df) if _fits(bound, max_rows) else df
+
+
+def _fits(df: DataFrame, max_rows: int) -> bool:
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
     if key not in _CHECKED:
         _CHECKED[key] = df.count() <= max_rows
-    return F.broadcast(df) if _CHECKED[key] else df
+    return _CHECKED[key]
 
 
 def latest_releases(lines: DataFrame) -> DataFrame:
@@ -58,11 +69,16 @@ def releases(lines: DataFrame) -> DataFrame:
     return rel.withColumn("recency", F.row_number().over(w))
 
 
-def latest_and_previous(lines: DataFrame) -> DataFrame:
-    """Rows of the latest and the previous release of every file that has at
-    least two releases, tagged ``which`` = 'curr' or 'prev'."""
+def compared_releases(lines: DataFrame) -> DataFrame:
+    """The latest and the previous release of every file that has at least
+    two releases: (source_file, release_at, which = 'curr' or 'prev')."""
     rel = releases(lines).where(F.col("recency") <= 2)
     revised = rel.groupBy("source_file").agg(F.count("*").alias("n")).where("n = 2")
     rel = rel.join(revised.select("source_file"), "source_file", "left_semi")
-    rel = rel.withColumn("which", F.when(F.col("recency") == 1, "curr").otherwise("prev"))
-    return lines.join(broadcast_if_small(rel.drop("recency")), list(RELEASE_KEY), "inner")
+    return rel.withColumn("which", F.when(F.col("recency") == 1, "curr").otherwise("prev")).drop("recency")
+
+
+def latest_and_previous(lines: DataFrame) -> DataFrame:
+    """Rows of the latest and the previous release of every file that has at
+    least two releases, tagged ``which`` = 'curr' or 'prev'."""
+    return lines.join(broadcast_if_small(compared_releases(lines)), list(RELEASE_KEY), "inner")
