@@ -221,3 +221,24 @@ def test_diversification_trend_counts_and_change(spark):
     assert got[("S1", 2025)]["advantaged_change"] is None
     assert got[("S1", 2026)]["headings_advantaged"] == 1 and got[("S1", 2026)]["advantaged_change"] == 0
     assert got[("S1", 2026)]["export_fob"] == pytest.approx(100.0)
+
+
+def test_profile_features_match_brute_force(spark):
+    rng = np.random.default_rng(11)
+    rows = [dict(product_code=rng.choice(["A", "B", None]), flow=rng.choice(["exp", "imp"]),
+                 month=int(rng.integers(0, 14)), country_code=rng.choice(["001", "002", None]),
+                 border_code=rng.choice(["0100001", None]), fob=float(rng.integers(-5, 50)))
+            for _ in range(400)]
+    got = {(r["product_code"], r["flow"]): r for r in clusters.profile_features(trade_lines(spark, rows)).collect()}
+    pdf = pd.DataFrame(rows)
+    pdf = pdf[pdf["product_code"].notna() & pdf["month"].between(1, 12) & (pdf["fob"] > 0)]
+    assert len(got) == pdf.groupby(["product_code", "flow"]).ngroups
+    for (p, f), g in pdf.groupby(["product_code", "flow"]):
+        r, total = got[(p, f)], g["fob"].sum()
+        assert r["fob"] == pytest.approx(total)
+        for m in range(1, 13):
+            assert r[f"m{m:02d}"] == pytest.approx(g.loc[g["month"] == m, "fob"].sum() / total)
+        for col, name in (("country_code", "country_code"), ("border_code", "border_code")):
+            shares = g.groupby(g[col].fillna("<null>"))["fob"].sum() / total
+            assert r[f"{name}_count"] == len(shares)
+            assert r[f"{name}_hhi"] == pytest.approx(float((shares ** 2).sum()))
