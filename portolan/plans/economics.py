@@ -77,7 +77,13 @@ def state_complexity_index(spark: SparkSession, folder: str, year: int = 2025) -
     square of the number of states) reach the driver for the eigenvector."""
     rca = _rca(TradeData(spark, folder), year)
     diversity, w = economics.state_similarity(rca)
-    return economics.economic_complexity(spark, diversity.collect(), w.collect())
+    # One action for both small tables, so the advantage matrix is computed once.
+    entries = diversity.select(F.lit("d").alias("kind"), F.col("state_code").alias("s"),
+                               F.lit(None).cast("string").alias("t"), F.col("diversity").cast("double").alias("v")) \
+        .unionByName(w.select(F.lit("w").alias("kind"), "s", "t", F.col("w").alias("v"))).collect()
+    diversity_rows = [{"state_code": r["s"], "diversity": int(r["v"])} for r in entries if r["kind"] == "d"]
+    w_rows = [{"s": r["s"], "t": r["t"], "w": r["v"]} for r in entries if r["kind"] == "w"]
+    return economics.economic_complexity(spark, diversity_rows, w_rows)
 
 
 def unit_value_by_product(spark: SparkSession, folder: str) -> DataFrame:
