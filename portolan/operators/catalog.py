@@ -23,16 +23,17 @@ LABEL_NAME_CHARS = 60
 
 def dimension_options(coded_exports: DataFrame, names: list[DataFrame]) -> DataFrame:
     """Distinct years and distinct named codes per dimension. One scan yields
-    one (dimension, code) pair per record and dimension; a map-side distinct
-    collapses them before the shuffle, and names are joined to the distinct
-    codes only."""
+    one (dimension, code) pair per record for the year and every dimension;
+    a map-side distinct collapses them before the shuffle, and names are
+    joined to the distinct codes only (a year is named by itself)."""
     pairs = [F.struct(F.lit(d).alias("dimension"), F.col(c).alias("code")) for d, c, _ in OPTION_DIMENSIONS]
-    codes = coded_exports.select(F.inline(F.array(*pairs))).where(F.col("code").isNotNull()).distinct()
+    pairs.append(F.struct(F.lit("year").alias("dimension"), F.col("year").cast("string").alias("code")))
+    is_year = F.col("dimension") == "year"
+    codes = coded_exports.select(F.inline(F.array(*pairs))).where(F.col("code").isNotNull() | is_year).distinct()
     lookup = reduce(DataFrame.unionByName, names)
-    named = codes.join(F.broadcast(lookup), ["dimension", "code"]).where(F.col("name").isNotNull())
-    year = F.col("year").cast("string")
-    years = coded_exports.select(F.lit("year").alias("dimension"), year.alias("code"), year.alias("name")).distinct()
-    return named.unionByName(years).orderBy("dimension", "name", F.col("code").asc_nulls_last())
+    named = codes.join(F.broadcast(lookup), ["dimension", "code"], "left")
+    out = named.select("dimension", "code", F.when(is_year, F.col("code")).otherwise(F.col("name")).alias("name"))
+    return out.where(is_year | F.col("name").isNotNull()).orderBy("dimension", "name", F.col("code").asc_nulls_last())
 
 
 def product_options(enriched: DataFrame) -> DataFrame:
