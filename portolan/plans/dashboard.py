@@ -268,7 +268,9 @@ def ranking_report(spark: SparkSession, folder: str, dimension: str = "country",
 
 
 def operations_report(spark: SparkSession, folder: str, limit: int = 500, out: str | None = None) -> DataFrame:
-    """The largest records, export-ready; also written as CSV to ``out``."""
-    report = reports.operations_report(top_operations(spark, folder, limit))
+    """The largest records, export-ready; also written as CSV to ``out``.
+    The report (at most ``limit`` rows) is computed once into the checkpoint
+    folder; the CSV and the returned rows both read that copy."""
+    report = reports.operations_report(top_operations(spark, folder, limit)).checkpoint(eager=True)
     export_csv(report, out or f"{work_folder(spark, 'reports')}/operations")
     return report
