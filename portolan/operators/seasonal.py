@@ -36,8 +36,7 @@ def forecast(history: DataFrame, latest_period: Column, horizon: int = HORIZON)
             window_sum(3, 0).alias("last3"), F.first("end").alias("end")]
     aggs += [F.sum(F.when(F.col("t") == F.col("end") + k - 12, F.col("fob"))).alias(f"lag_{k}")
              for k in range(1, horizon + 1)]
-    per = history.select("flow", "section_code").distinct().join(
-        h.groupBy("flow", "section_code").agg(*aggs), ["flow", "section_code"], "left")
+    per = h.groupBy("flow", "section_code").agg(*aggs)
     growth = F.when((F.col("last12") > 0) & (F.col("prev12") > 0), F.col("last12") / F.col("prev12"))
     rows = []
     for k in range(1, horizon + 1):

@@ -149,6 +149,18 @@ def test_forecast_is_exact_on_a_seasonal_series(spark):
         assert r["fob_forecast"] == pytest.approx(100.0 * r["month"] * 1.1 * 1.1)
 
 
+def test_forecast_keeps_a_null_section_as_its_own_series(spark):
+    # Made-up series for records whose product has no HS section.
+    rows = [("exp", sec, year, month, 10.0 * month * (2.0 if year == 2025 else 1.0))
+            for sec in ("I", None) for year in (2024, 2025) for month in range(1, 13)]
+    history = spark.createDataFrame(rows, "flow string, section_code string, year int, month int, fob double")
+    out = seasonal.forecast(history, F.lit(202512), 1).collect()
+    assert len(out) == 2
+    for r in out:
+        assert (r["year"], r["month"], r["method"]) == (2026, 1, "seasonal_growth")
+        assert r["fob_forecast"] == pytest.approx(10.0 * 2.0 * 2.0)
+
+
 def test_clusters_group_identical_profiles(spark):
     rows = []
     for p in ("A", "B", "C"):
