@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm import decontamination, exact_dedup, language_id, sentencepiece_text, simhash_dedup, token_counts, toxicity
+from portolan.llm import (decontamination, exact_dedup, language_id, lm_scoring, sentencepiece_text, simhash_dedup, token_counts,
+                          toxicity, url_filters)
 from portolan.llm.shared import id_fold
 
 
@@ -74,3 +75,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint and the smallest document that near-duplicate links lead to."""
     found = simhash_dedup.near_duplicates(_table(spark, folder, "documents"), SHINGLE_WORDS, RADIUS)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The language-model score of every document, learned from six of seven folds."""
+    docs = _table(spark, folder, "documents")
+    found = lm_scoring.language_scores(docs, docs.filter(id_fold(7) != 2))
+    return found.select("doc_id", (id_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every page's URL."""
+    return url_filters.url_verdicts(_table(spark, folder, "pages"), URL_RULES)
