@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm import (decontamination, exact_dedup, language_id, lm_scoring, sentencepiece_text, simhash_dedup, token_counts,
-                          toxicity, url_filters)
+from portolan.llm import (decontamination, exact_dedup, language_id, line_dedup, lm_scoring, sentencepiece_text, simhash_dedup,
+                          token_counts, toxicity, url_filters)
 from portolan.llm.shared import id_fold
 
 
@@ -90,3 +90,8 @@ URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/"
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every page's URL."""
     return url_filters.url_verdicts(_table(spark, folder, "pages"), URL_RULES)
+
+
+def fuzzy_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every document, with the line that is kept for it."""
+    return line_dedup.fuzzy_lines(_table(spark, folder, "documents"))
