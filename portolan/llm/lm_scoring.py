@@ -200,7 +200,7 @@ def language_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
                 texts = [tokens(t) for t in part["text"]]
                 if len(places) > HELD:
                     places, key, count, context = {}, key[:0], count[:0], context[:0]
-                new = list({w for t in texts for w in t} - places.keys())
+                new = list({w for t in texts for w in t}.difference(places))
                 places.update(zip(new, range(len(places), len(places) + len(new))))
                 own = np.fromiter(map(word_key, new), np.int64, len(new))
                 key = np.concatenate((key, own))

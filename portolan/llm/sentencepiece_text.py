@@ -123,7 +123,7 @@ class Lattices:
 
     def draw(self, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words in order, and how many each word has."""
-        self.add(set(words) - self.ends.keys())
+        self.add(set(words).difference(self.ends))
         node = np.fromiter(map(self.ends.__getitem__, words), np.int64, len(words))
         start = node - np.fromiter((len(w) if w.isascii() else len(w.encode("utf-8", "surrogatepass")) for w in words),
                                    np.int64, len(words))
