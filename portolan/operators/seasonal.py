@@ -32,12 +32,19 @@ def forecast(history: DataFrame, latest_period: Column, horizon: int = HORIZON)
     def window_sum(lo: int, hi: int) -> Column:
         return F.sum(F.when((F.col("t") > F.col("end") - lo) & (F.col("t") <= F.col("end") - hi), F.col("fob")))
 
-    aggs = [window_sum(12, 0).alias("last12"), window_sum(24, 12).alias("prev12"),
-            window_sum(3, 0).alias("last3"), F.first("end").alias("end")]
+    def month_sum(back: int) -> Column:
+        return F.sum(F.when(F.col("t") == F.col("end") - back, F.col("fob")))
+
+    # Like for like: only months that both years have count towards the growth.
+    pairs = F.filter(F.array(*[F.struct(month_sum(k).alias("now"), month_sum(k + 12).alias("before")) for k in range(12)]),
+                     lambda m: m["now"].isNotNull() & m["before"].isNotNull())
+    aggs = [pairs.alias("pairs"), window_sum(3, 0).alias("last3"), F.first("end").alias("end")]
     aggs += [F.sum(F.when(F.col("t") == F.col("end") + k - 12, F.col("fob"))).alias(f"lag_{k}")
              for k in range(1, horizon + 1)]
     per = h.groupBy("flow", "section_code").agg(*aggs)
-    growth = F.when((F.col("last12") > 0) & (F.col("prev12") > 0), F.col("last12") / F.col("prev12"))
+    now = F.aggregate("pairs", F.lit(0.0), lambda total, m: total + m["now"])
+    before = F.aggregate("pairs", F.lit(0.0), lambda total, m: total + m["before"])
+    growth = F.when((now > 0) & (before > 0), now / before)
     rows = []
     for k in range(1, horizon + 1):
         target = F.col("end") + k

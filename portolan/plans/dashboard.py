@@ -108,8 +108,10 @@ def monthly_series(spark: SparkSession, folder: str, flows: Sequence[str] = BOTH
     return metrics.monthly_series(_selected(TradeData(spark, folder), flows, ()))
 
 
-def trade_balance(spark: SparkSession, folder: str, country_codes: Sequence[str] = ()) -> DataFrame:
-    """Monthly exports, imports and balance, always over both flows."""
+def trade_balance(spark: SparkSession, folder: str, country_codes: Sequence[str] = (),
+                  flows: Sequence[str] = BOTH) -> DataFrame:
+    """Monthly exports, imports and balance, always over both flows: a
+    balance needs both, so the ``flows`` a page has selected are ignored."""
     f = Filters(flows=BOTH, country_codes=tuple(country_codes))
     return metrics.trade_balance(filter_product_grain(TradeData(spark, folder).current, f))
 

@@ -25,7 +25,7 @@ def product_code_scan(spark: SparkSession, landing_folder: str) -> DataFrame:
 
 def export_table(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
     """Write ``df`` as CSV to ``path`` and read the written files back."""
-    csv_files.export_csv(df.select(*columns), path)
+    csv_files.export_csv(df.select(*columns), path, quote_all=True)
     return csv_files.read_exported_csv(df.sparkSession, path, columns)
 
 

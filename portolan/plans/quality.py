@@ -29,23 +29,33 @@ def control_totals_scan(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_totals(spark: SparkSession, folder: str, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """Per landed file and metric: computed against official totals."""
     data = TradeData(spark, folder)
-    official = reconcile.official_totals(reconcile.scan_control_totals(data.tables.control_totals()))
-    computed = reconcile.computed_totals(data.current, data.current_municipal)
-    return reconcile.reconcile_totals(official, computed, list(years))
+    return reconcile_rows(data.tables.control_totals(), data.current, data.current_municipal, years)
 
 
-def reconcile_verdict(spark: SparkSession, folder: str, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
-    """One row: whether every check passed, with check and failure counts."""
-    return reconcile.reconcile_verdict(reconcile_totals(spark, folder, years))
+def reconcile_rows(control: DataFrame, product: DataFrame, municipal: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The checks of current product and municipality rows, wherever they are stored."""
+    official = reconcile.official_totals(reconcile.control_figures(control))
+    return reconcile.reconcile_totals(official, reconcile.computed_totals(product, municipal), list(years))
+
+
+def reconcile_verdict(spark: SparkSession, folder: str, years: Sequence[int] = DEFAULT_YEARS,
+                      report_path: str | None = None) -> DataFrame:
+    """Write the per-file check report and return one row computed from it:
+    whether every check passed, with check and failure counts."""
+    target = report_path or f"{work_folder(spark, 'reconciliation')}/report"
+    return written_verdict(reconcile_totals(spark, folder, years), target)
+
+
+def written_verdict(checks: DataFrame, report_path: str) -> DataFrame:
+    checks.write.mode("overwrite").parquet(report_path)
+    return reconcile.reconcile_verdict(checks.sparkSession.read.parquet(report_path))
 
 
 def validate_load(spark: SparkSession, folder: str, report_path: str,
                   years: Sequence[int] = DEFAULT_YEARS) -> bool:
     """Write the per-file check report to ``report_path`` and return whether
     the load passed. The verdict is computed from the written report."""
-    reconcile_totals(spark, folder, years).write.mode("overwrite").parquet(report_path)
-    verdict = reconcile.reconcile_verdict(spark.read.parquet(report_path)).first()
-    return bool(verdict["passed"])
+    return bool(reconcile_verdict(spark, folder, years, report_path).first()["passed"])
 
 
 def release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from portolan.plans import dimensions as dimension_jobs
 from portolan.plans import quality, stores
 from portolan.plans.context import TradeData
 from portolan.session import local_session, work_folder
+from portolan.sources.store import ReleaseStore
 from portolan.sources import landing
 
 
@@ -84,7 +85,12 @@ def monthly_refresh(spark: SparkSession, folder: str, out: str | None = None, fo
     steps.append(("dimensions", "ok", f"dimensions={len(summary)} keys_rejected={rejected}"))
     c = stores.refresh_enriched_store(data.tables, f"{root}/enriched")
     steps.append(("enriched_store", "ok", f"version={c.version} partitions={c.rewritten_partitions}"))
-    passed = quality.validate_load(spark, folder, f"{root}/reconciliation")
+    product, municipal = (ReleaseStore(spark, f"{root}/{name}", stores.STORE_KEYS, lines.schema).read()
+                          for name, lines in (("trade_store", data.tables.trade_lines()),
+                                              ("municipal_store", data.tables.municipal_lines())))
+    years = sorted({r["year"] for r in product.select("year").union(municipal.select("year")).distinct().collect()})
+    checks = quality.reconcile_rows(data.tables.control_totals(), product, municipal, years)
+    passed = quality.written_verdict(checks, f"{root}/reconciliation").first()["passed"]
     steps.append(("reconcile", "pass" if passed else "fail", f"report={root}/reconciliation"))
     steps.append(("verdict", "pass" if passed else "fail", ""))
     return spark.createDataFrame(steps, "step string, status string, detail string")

@@ -15,7 +15,7 @@ lookup AS (
 ),
 enr AS (SELECT c.*, k.hs4_code, k.hs2_code, k.section_code FROM cur c LEFT JOIN lookup k USING (product_code)),
 cells AS (SELECT flow, section_code, product_code, year, month, sum(fob) AS fob, sum(kg) AS kg FROM enr
-          WHERE product_code IS NOT NULL AND section_code IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+          WHERE product_code IS NOT NULL AND section_code IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12
           GROUP BY ALL),
 base AS (SELECT flow, section_code, product_code, sum(fob) AS fob0, sum(kg) AS kg0 FROM cells
          WHERE year = 2025 GROUP BY ALL HAVING sum(fob) > 0 AND sum(kg) > 0),

@@ -139,20 +139,23 @@ class ReleaseStore:
         return cond
 
     def apply(self, lines: DataFrame, content: Callable[[DataFrame, list[tuple], list[str]], DataFrame],
-              drop_missing: bool, force_all: bool = False, note: str | None = None) -> Commit:
+              drop_missing: bool, force_all: bool = False, note: str | None = None,
+              extend: bool = False) -> Commit:
         """Bring the store up to date with the releases in ``lines``.
 
         A file changes when ``lines`` holds a release of it newer than the
         stored one; with ``drop_missing`` a stored file absent from ``lines``
         is removed. Every partition holding rows of a changed or removed file
         is rewritten with ``content(new_rows, affected_keys, touched_files)``;
-        ``force_all`` rewrites every partition."""
+        ``force_all`` rewrites every partition. With ``extend`` the stored
+        release of a file also counts as changed when ``lines`` holds it."""
         spark = self.spark
         version, _ = self.committed()
         stored_rel = self.releases()
         latest = latest_releases(lines)
         cmp = latest.join(stored_rel.withColumnRenamed("release_at", "stored_at"), "source_file", "left")
-        changed = cmp.where(F.col("stored_at").isNull() | (F.col("release_at") > F.col("stored_at"))) \
+        changed = cmp.where(F.col("stored_at").isNull() | (F.col("release_at") > F.col("stored_at"))
+                            | (F.lit(extend) & (F.col("release_at") == F.col("stored_at")))) \
             .select(*RELEASE_KEY)
         removed = (stored_rel.join(latest.select("source_file"), "source_file", "left_anti")
                    if drop_missing else stored_rel.limit(0))

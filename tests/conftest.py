@@ -5,18 +5,12 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
+from helpers import data_root
 from portolan.session import local_session
 
 
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores="*", shuffle_partitions=8, app_name="portolan-tests")

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from pathlib import Path
 
 import duckdb
 
 from portolan.sources.tables import CODE_TABLES, FACT_TABLES, OTHER_TABLES
 
+
+def data_root() -> Path:
+    """The folder that holds the test tables."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 ALL_TABLES = FACT_TABLES + CODE_TABLES + OTHER_TABLES
 
 

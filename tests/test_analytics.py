@@ -149,6 +149,14 @@ def test_forecast_is_exact_on_a_seasonal_series(spark):
         assert r["fob_forecast"] == pytest.approx(100.0 * r["month"] * 1.1 * 1.1)
 
 
+def test_forecast_growth_compares_the_same_months(spark):
+    # Made-up series without its first January: equal months grow by half, whatever the missing month was.
+    rows = [("exp", "I", year, month, 10.0 * month * (1.5 if year == 2025 else 1.0))
+            for year in (2024, 2025) for month in range(1, 13) if (year, month) != (2024, 1)]
+    history = spark.createDataFrame(rows, "flow string, section_code string, year int, month int, fob double")
+    assert seasonal.forecast(history, F.lit(202512), 1).first()["fob_forecast"] == pytest.approx(15.0 * 1.5)
+
+
 def test_forecast_keeps_a_null_section_as_its_own_series(spark):
     # Made-up series for records whose product has no HS section.
     rows = [("exp", sec, year, month, 10.0 * month * (2.0 if year == 2025 else 1.0))

@@ -60,7 +60,8 @@ def test_export_round_trip(spark, tmp_path):
     for name in os.listdir(tmp_path / "out"):
         if name.endswith(".csv"):
             text = (tmp_path / "out" / name).read_text(encoding="utf-8")
-            assert text.count("product_code,product_name") == 1
+            assert text.count('"product_code","product_name"') == 1
+            assert all(f'"{name}"' in text for code, name in rows if f'"{code}"' in text and name != name.strip())
 
 
 def test_landing_manifest_hashes_bytes(spark, tmp_path):

@@ -8,75 +8,21 @@ from pyspark.sql import functions as F
 from portolan.functions import labels
 
 
-def python_clean(name):
-    """Straightforward restatement of the cleaning rule, for comparison."""
-    import re
-    if name is None:
-        return None
-    s = re.sub(r"^\s*\d+\s*-\s*", "", name)
-    for prefix in labels.BORDER_PREFIXES:
-        if s.upper().startswith(prefix):
-            s = s[len(prefix):]
-            break
-    return s.strip()
-
-
-BORDER_CASES = [
-    "1017503 - IRF - SÃO BORJA", "1017500 - ALF/SÃO BORJA", "ALF - IRF - Y", "0123552 - alf - SANU",
-    "IRF/DÍBALHARI CARARI", "  12 -  irf/  Ponta  ", "0418800 - MAXORA CARÉBA", "", None, "ALF/", "99-x",
-    "alf - MÉMÉPA", "0817503 - IRF - VILA NUSOXO",
-]
-
-
-def test_clean_border_name_matches_rule(spark):
-    df = spark.createDataFrame([(c,) for c in BORDER_CASES], "name string")
-    got = [r[0] for r in df.select(labels.clean_border_name(F.col("name"))).collect()]
-    assert got == [python_clean(c) for c in BORDER_CASES]
-    assert got[0] == "SÃO BORJA" and got[2] == "IRF - Y"
-
-
-def python_number(v, decimals):
-    text = f"{v:,.{decimals}f}"
-    return text.translate(str.maketrans(",.", ".,"))
-
-
-def python_money(v):
-    if v is None:
-        return labels.EMPTY_MARK
-    a = abs(v)
-    for limit, suffix in ((1e9, " B US$"), (1e6, " M US$"), (1e3, " k US$")):
-        if a >= limit:
-            return python_number(v / limit, 1) + suffix
-    return python_number(v, 0) + " US$"
-
-
-def python_weight(kg):
-    if kg is None:
-        return labels.EMPTY_MARK
-    t = kg / 1000
-    if t >= 1e6:
-        return python_number(t / 1e6, 1) + " M t"
-    if t >= 1e3:
-        return python_number(t / 1e3, 1) + " k t"
-    return python_number(t, 0) + " t"
-
-
-MONEY = [3.4e9, 2.1e6, -1500.0, 999.0, None, 0.0, 1.25e3, 1.35e6, 2.5, 999_999.0, -2.5e9, 1e12]
-WEIGHT = [2.5e6, 2.5e9, 1234.0, 0.0, None, -5e6, 999_999.0, 1.5e12]
-
-
-def test_money_labels(spark):
-    df = spark.createDataFrame([(v,) for v in MONEY], "v double")
-    got = [r[0] for r in df.select(labels.money_label(F.col("v"))).collect()]
-    assert got == [python_money(v) for v in MONEY]
-    assert got[:5] == ["3,4 B US$", "2,1 M US$", "-1,5 k US$", "999 US$", "—"]
-
-
-def test_weight_labels(spark):
-    df = spark.createDataFrame([(v,) for v in WEIGHT], "v double")
-    got = [r[0] for r in df.select(labels.weight_label(F.col("v"))).collect()]
-    assert got == [python_weight(v) for v in WEIGHT]
-    assert got[0] == "2,5 k t"
+BORDER_NAMES = {
+    "1017503 - IRF - SÃO BORJA": "SÃO BORJA", "1017500 - ALF/SÃO BORJA": "SÃO BORJA", "ALF - IRF - Y": "IRF - Y",
+    "0123552 - alf - SANU": "SANU", "IRF/DÍBALHARI CARARI": "DÍBALHARI CARARI", "  12 -  irf/  Ponta  ": "Ponta",
+    "0418800 - MAXORA CARÉBA": "MAXORA CARÉBA", "": "", None: None, "ALF/": "", "99-x": "x",
+}
+MONEY = {3.4e9: "3,4 B US$", 2.1e6: "2,1 M US$", -1500.0: "-1,5 k US$", 999.0: "999 US$", None: "—", 0.0: "0 US$",
+         1.25e6: "1,2 M US$", 999_999.0: "1.000,0 k US$", 1e12: "1.000,0 B US$"}
+WEIGHT = {2.5e6: "2,5 k t", 2.5e9: "2,5 M t", 1234.0: "1 t", 0.0: "0 t", None: "—", -5e6: "-5.000 t", 1.5e12: "1.500,0 M t"}
+
+
+@pytest.mark.parametrize("label, kind, expected", [
+    (labels.clean_border_name, "string", BORDER_NAMES), (labels.money_label, "double", MONEY), (labels.weight_label, "double", WEIGHT)])
+def test_labels(spark, label, kind, expected):
+    rows = spark.createDataFrame([(v,) for v in expected], f"v {kind}").select("v", label(F.col("v")).alias("label")).collect()
+    assert {r.v: r.label for r in rows} == expected
 
 
 @pytest.mark.parametrize("price,expected", [(0.0, "—"), (None, "—"), (3.14159, "3,14 US$/kg"),

@@ -6,8 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
-from helpers import assert_same
+from helpers import assert_same, data_root
 from portolan.plans import dashboard, dimensions, economics, files, quality, stores
 from portolan.plans.context import TradeData
 from portolan.plans.reference_sql import available, sql
@@ -23,7 +22,8 @@ JOBS = [dashboard.top_by_dimension, dashboard.flow_kpis, dashboard.trade_balance
 @pytest.mark.skipif(not ODD.exists(), reason="no odd-rows copy of the tables")
 @pytest.mark.parametrize("job", JOBS)
 def test_runs_on_odd_rows(spark, job):
-    assert job(spark, str(ODD)).count() >= 0
+    rows = job(spark, str(ODD)).collect()
+    assert rows and len(set(map(str, rows))) == len(rows)  # results have no repeated rows, though the tables do
 
 
 # Jobs whose statement does not hold on these rows by design: a heading or

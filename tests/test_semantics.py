@@ -228,3 +228,12 @@ def test_year_to_date(spark):
 def test_timestamps_round_trip(spark):
     df = trade_lines(spark, [dict(release_at=dt.datetime(2026, 12, 4, 17, 0, 13))])
     assert df.select(F.col("release_at")).first()[0] == dt.datetime(2026, 12, 4, 17, 0, 13)
+
+
+def test_fractional_and_blank_control_figures(spark):
+    # Made-up totals: an official count that isn't whole is no exact match, and a blank cell is no figure.
+    raw = spark.createDataFrame([("EXP_2026_000.csv", 2, "10.9", " ", "5", '""')],
+                                "file_name string, line_no long, row_count string, kg string, fob string, quantity string")
+    official = reconcile.official_totals(reconcile.control_figures(raw)).first()
+    assert (official["o_row_count"], official["o_kg"], official["o_fob"], official["o_quantity"]) == (10.9, None, 5.0, None)
+    assert reconcile.scan_control_totals(raw).first()["row_count"] == 10

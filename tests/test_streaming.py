@@ -7,6 +7,7 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from builders import T0, T1, trade_lines
@@ -64,3 +65,21 @@ def test_stream_monthly_totals_replace_contributions(spark, tmp_path):
     totals = releases.maintain_monthly_totals(spark, str(landing), str(root / "state"), str(root / "cp"), schema)
     r = releases.latest_totals(spark, totals).first()
     assert (r["fob"], r["rows"], r["files"]) == (7.0, 2, 2)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 5])
+def test_parts_of_a_release_add_up_and_repeats_do_not(spark, tmp_path, files_per_batch):
+    lines = trade_lines(spark, [dict(source_file="EXP_2026_000.csv", release_at=t, month=1, fob=fob, line_no=n)
+                                for t, fob, n in [(T0, 100.0, 2), (T1, 1.0, 2), (T1, 2.0, 3), (T1, 4.0, 4)]])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    newest = lines.where(F.col("release_at") == T1)
+    for i, part in enumerate([newest.where("line_no = 2"), lines.where(F.col("release_at") == T0), newest.where("line_no > 2"),
+                              newest.where("line_no = 2")]):
+        land(spark, part, str(landing / f"{i}.parquet"))
+    schema = spark.createDataFrame([], SCHEMAS["trade_lines"]).schema
+    work = [str(tmp_path / name) for name in ("store", "cp", "state", "cp2")]
+    store = releases.ingest_releases(spark, str(landing), *work[:2], schema, files_per_batch)
+    assert key(store.read()) == key(newest)
+    totals = releases.maintain_monthly_totals(spark, str(landing), *work[2:], schema, files_per_batch)
+    assert tuple(releases.latest_totals(spark, totals).select("fob", "rows", "files").first()) == (7.0, 3, 1)
