@@ -27,8 +27,6 @@ SPACE = "▁"
 BLOCK = 1_000_000
 _WORDS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-#: Places a product of probabilities may span before it is rescaled.
-SAFE = 40
 
 
 class Pieces:
@@ -53,9 +51,22 @@ class Pieces:
         # Merge models score pieces by rank, unigram models by log-probability.
         ranked = min((s for _, s in normal.values()), default=0) < -1000
         self.known = {b: (number, 1 / (2 - score) if ranked else math.exp(score)) for b, (number, score) in normal.items()}
-        self.longest = max(map(len, self.known), default=1)
-        self.beginnings = {b[:n] for b in self.known for n in range(1, len(b) + 1)}
         self.rare = min((p for _, p in self.known.values()), default=1.0) / 10
+        self._grow_tree()
+
+    def _grow_tree(self) -> None:
+        """The prefix tree of all pieces as a table; nodes that have children come first, the root first of all."""
+        beginnings = {b[:n] for b in self.known for n in range(1, len(b) + 1)}
+        inner = {b""} | {b[:-1] for b in beginnings}
+        nodes = sorted(inner) + sorted(beginnings - inner)
+        place = {b: n for n, b in enumerate(nodes)}
+        self.inner = len(inner)
+        self.child = np.zeros((self.inner, 256), np.int32)
+        for b in beginnings:
+            self.child[place[b[:-1]], b[-1]] = place[b]
+        found = [self.known.get(b, (-1, 1.0)) for b in nodes]
+        self.piece_at = np.array([number for number, _ in found], np.int32)
+        self.chance_at = np.log([chance for _, chance in found])
 
     def decode(self, ids) -> str:
         """The text that was encoded; a space before it marks its first word and is dropped."""
@@ -63,77 +74,93 @@ class Pieces:
 
 
 class Lattices:
-    """Edges of the filtered lattices of distinct words, in one sorted array.
+    """Edges of the filtered lattices of distinct words, sorted by the node where their piece ends.
 
-    Node ``n`` owns the numbers from n to n + 1, divided among the pieces that
-    end there by their probability, so one binary search draws a piece.
+    ``first`` is each node's first edge, or -1 where a word begins. ``upto``
+    adds up the chances of a node's edges, so a number below 1 draws a piece.
     """
 
     def __init__(self, pieces: Pieces) -> None:
         self.pieces, self.ends, self.nodes = pieces, {}, 0
-        self.upto, self.ids, self.back = (np.empty(0, t) for t in (np.float64, np.int32, np.int32))
+        self.upto, self.ids, self.back, self.first = (np.empty(0, t) for t in (np.float64, np.int32, np.int32, np.int64))
 
     def add(self, words: set[str]) -> None:
-        upto, ids, back = [], [], []
-        for word in words:
-            self._filter(word.encode("utf-8", "surrogatepass"), upto, ids, back)
-            self.ends[word] = self.nodes - 1
-        if ids:
-            self.upto, self.ids, self.back = (np.concatenate((a, np.array(b, a.dtype))) for a, b in (
-                (self.upto, upto), (self.ids, ids), (self.back, back)))
-
-    def _filter(self, word: bytes, upto: list, ids: list, back: list) -> None:
-        known, beginnings, size = self.pieces.known, self.pieces.beginnings, len(word)
-        into: list[list[tuple]] = [[] for _ in range(size + 1)]  # chance of all ways that end in a piece, piece, its length
-        mass = 1.0
-        for at in range(size + 1):
-            if at:
-                if at % SAFE == 0:
-                    self._rescale(into[at : at + self.pieces.longest])
-                mass, node, so_far = sum(way[0] for way in into[at]), self.nodes + at, 0.0
-                for chance, number, length in into[at]:
-                    so_far += chance
-                    upto.append(node + so_far / mass)
-                    ids.append(number)
-                    back.append(length)
-                if into[at]:
-                    upto[-1] = node + 1.0
-                into[at] = []
-            if at == size or not mass:
-                continue
-            single, end = False, at + 1
-            first = word[at]
-            width = 1 if first < 0xC0 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4
-            while end <= size and (part := word[at:end]) in beginnings:
-                if part in known:
-                    number, chance = known[part]
-                    into[end].append((mass * chance, number, end - at))
-                    single |= end - at == width
-                end += 1
-            if not single:  # a character without a piece of its own, or the inside of one: a piece for its byte
-                into[at + 1].append((mass * self.pieces.rare, self.pieces.byte_ids[first], 1))
-        self.nodes += size + 1
-
-    @staticmethod
-    def _rescale(ahead: list[list[tuple]]) -> None:
-        """Keep the chances of long words in range; only their ratios matter."""
-        most = max((way[0] for ways in ahead for way in ways), default=1.0)
-        for ways in ahead:
-            ways[:] = [(chance / most, number, length) for chance, number, length in ways]
+        """Filter the lattices of new words, all words together, one place after the other."""
+        if not words:
+            return
+        encoded = [w.encode("utf-8", "surrogatepass") for w in words]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        begin, start, length, ids, chance = self._matches(np.frombuffer(b"".join(encoded), np.uint8), sizes)
+        place = start - begin[start] + length  # where in its word a piece ends
+        nodes = int(sizes.sum()) + len(sizes)
+        owner = np.repeat(np.arange(len(sizes)), sizes)[start]  # each word has a node more than bytes
+        order = np.argsort(place * nodes + start + owner + length, kind="stable")
+        place, length, ids, chance = place[order], length[order], ids[order], chance[order]
+        source = (start + owner)[order]
+        target = source + length
+        heads = np.flatnonzero(np.concatenate(([True], target[1:] != target[:-1])))
+        counts = np.diff(heads, append=len(target))
+
+        mass, upto = np.full(nodes, -np.inf), np.empty(len(target))
+        mass[np.cumsum(sizes + 1) - sizes - 1] = 0.0
+        steps = np.flatnonzero(np.concatenate(([True], place[heads[1:]] != place[heads[:-1]], [True])))
+        with np.errstate(divide="ignore", invalid="ignore"):  # no way leads to the inside of some characters
+            for a, b in zip(steps[:-1].tolist(), steps[1:].tolist()):
+                low, high = heads[a], heads[b] if b < len(heads) else len(target)
+                ways, own = mass[source[low:high]] + chance[low:high], heads[a:b] - low
+                most = np.maximum.reduceat(ways, own)
+                most[most == -np.inf] = 0.0
+                upto[low:high] = np.exp(ways - np.repeat(most, counts[a:b]))
+                mass[target[heads[a:b]]] = most + np.log(np.add.reduceat(upto[low:high], own))
+            for rank in range(1, int(counts.max())):
+                edge = heads[counts > rank] + rank
+                upto[edge] += upto[edge - 1]
+            upto /= np.repeat(upto[heads + counts - 1], counts)
+
+        first = np.full(nodes, -1, np.int64)
+        first[target[heads]] = heads + len(self.ids)
+        self.ends.update(zip(words, (self.nodes + np.cumsum(sizes + 1) - 1).tolist()))
+        self.nodes += nodes
+        self.upto, self.ids, self.back, self.first = (np.concatenate((old, new.astype(old.dtype))) for old, new in (
+            (self.upto, upto), (self.ids, ids), (self.back, length), (self.first, first)))
+
+    def _matches(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where each byte's word begins; and of all pieces found in words: start, length, id, log-chance."""
+        pieces, ends = self.pieces, np.cumsum(sizes)
+        begin, end = np.repeat(ends - sizes, sizes), np.repeat(ends, sizes)
+        width = 1 + (data >= 0xC0) + (data >= 0xE0) + (data >= 0xF0)  # bytes of the character that begins here
+        single = np.zeros(len(data), bool)
+        at, node, length, found = np.arange(len(data)), np.zeros(len(data), np.int32), 0, []
+        while len(at):
+            node = pieces.child[node, data[at + length]]
+            length += 1
+            whole = pieces.piece_at[node] >= 0
+            start, own = at[whole], node[whole]
+            single[start[width[start] == length]] = True
+            found.append((start, np.full(len(start), length), pieces.piece_at[own], pieces.chance_at[own]))
+            onward = (node > 0) & (node < pieces.inner) & (end[at] > at + length)
+            at, node = at[onward], node[onward]
+        # A character without a piece of its own, or the inside of one: a piece for its byte.
+        start = np.flatnonzero(~single)
+        of_byte = np.array([pieces.byte_ids[b] for b in range(256)], np.int32)
+        found.append((start, np.ones(len(start), np.int64), of_byte[data[start]], np.full(len(start), math.log(pieces.rare))))
+        return begin, *map(np.concatenate, zip(*found))
 
     def draw(self, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words in order, and how many each word has."""
         self.add(set(words).difference(self.ends))
         node = np.fromiter(map(self.ends.__getitem__, words), np.int64, len(words))
-        start = node - np.fromiter((len(w) if w.isascii() else len(w.encode("utf-8", "surrogatepass")) for w in words),
-                                   np.int64, len(words))
         left, steps, drawn = np.arange(len(words)), np.zeros(len(words), np.int64), []
         while len(left):
-            edge = np.searchsorted(self.upto, node[left] + _uniform(seeds[left], len(drawn)), "right")
+            edge, number = self.first[node[left]], _uniform(seeds[left], len(drawn))
+            past = np.flatnonzero(number >= self.upto[edge])
+            while len(past):
+                edge[past] += 1
+                past = past[number[past] >= self.upto[edge[past]]]
             drawn.append((left, self.ids[edge]))
             steps[left] += 1
             node[left] -= self.back[edge]
-            left = left[node[left] > start[left]]
+            left = left[self.first[node[left]] >= 0]
         out, last = np.empty(int(steps.sum()), np.int32), np.cumsum(steps) - 1
         for step, (which, ids) in enumerate(drawn):
             out[last[which] - step] = ids
