@@ -103,20 +103,22 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     picked = (rows.filter(F.col("lang").isin(languages)).select("doc_id", "lang").withColumn("n", F.row_number().over(order))
               .filter(F.col("n") <= ROWS_PER_LANGUAGE).select("doc_id", "lang").distinct())
 
-    @F.pandas_udf("struct<groups array<int>, counts array<int>>")
+    @F.pandas_udf("struct<groups binary, shares binary>")
     def counted(texts: pd.Series) -> pd.DataFrame:
         found = []
         for text in texts:
             counts = sum((np.bincount(g, minlength=BUCKETS) for g in letter_groups(text)), np.zeros(BUCKETS, np.int64))
             groups = np.flatnonzero(counts)
-            found.append((groups.astype(np.int32), counts[groups].astype(np.int32)))
-        return pd.DataFrame(found, columns=["groups", "counts"])
-
-    sample = (rows.join(F.broadcast(picked), ["doc_id", "lang"]).select("doc_id", "lang", counted("text").alias("c"))
-              .select("lang", "doc_id", "c.groups", "c.counts").orderBy("lang", F.xxhash64("doc_id"), "doc_id").toPandas())
+            shares = counts[groups] / max(1, counts.sum())
+            found.append((groups.astype("<u2").tobytes(), shares.astype("<f4").tobytes()))
+        return pd.DataFrame(found, columns=["groups", "shares"])
+
+    # Packed numbers keep the sample small on the driver.
+    sample = (rows.join(F.broadcast(picked), ["doc_id", "lang"])
+              .select("lang", F.xxhash64("doc_id").alias("place"), counted("text").alias("c")).select("lang", "place", "c.*").collect())
+    sample.sort(key=lambda r: (r.lang, r.place, r.groups, r.shares))
     number = {name: n for n, name in enumerate(languages)}
-    examples = [(number[r.lang], np.asarray(r.groups, np.int64), np.asarray(r.counts) / sum(r.counts))
-                for r in sample.itertuples() if len(r.groups)]
+    examples = [(number[r.lang], np.frombuffer(r.groups, "<u2"), np.frombuffer(r.shares, "<f4")) for r in sample if r.groups]
     if not examples:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     held = examples[::5] if len(examples) >= 50 else []
