@@ -121,9 +121,11 @@ def trailing_window(current: DataFrame, records: DataFrame, months_back: int) ->
     if months_back not in (1, 3, 6, 12):
         raise ValueError("months_back must be 1, 3, 6 or 12")
     latest = latest_period(current).scalar()
-    end = month_index(F.floor(latest / 100), latest % 100)
+    last_year = F.floor(latest / 100)
+    end = month_index(last_year, latest % 100)
     idx = month_index(F.col("year"), F.col("month"))
-    return records.where((idx <= end) & (idx > end - months_back))
+    # The plain year bound lets a scan skip files and partitions of other years.
+    return records.where(F.col("year").between(last_year - 1, last_year + 1) & (idx <= end) & (idx > end - months_back))
 
 
 def trailing_totals(records: DataFrame) -> DataFrame:

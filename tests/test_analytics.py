@@ -179,15 +179,19 @@ def test_clusters_group_identical_profiles(spark):
     assert out["A"] == out["B"] == out["C"] and out["X"] == out["Y"] and out["A"] != out["X"]
 
 
-def test_hot_groups_take_the_sort_path_with_same_result(spark):
-    rows = [dict(product_code="P", kg=1.0, fob=float(10 + (i % 7)), line_no=i) for i in range(60)]
-    rows += [dict(product_code="P", kg=1.0, fob=900.0, line_no=999)]
-    rows += [dict(product_code="R", kg=2.0, fob=float(20 + (i % 3)), line_no=1000 + i) for i in range(25)]
-    rows += [dict(product_code="R", kg=1.0, fob=400.0, line_no=2000)]
-    lines = trade_lines(spark, rows)
-    fast = sorted(tuple(r) for r in distribution.unit_price_outliers(lines).collect())
-    split = sorted(tuple(r) for r in distribution.unit_price_outliers(lines, in_task_max=30).collect())
-    assert fast == split and {r[1] for r in fast} == {999, 2000}
+def test_outlier_medians_are_exact_with_many_equal_prices(spark):
+    prices = {"P": [10.0] * 400 + [11.0] * 350 + [13.0] * 100 + [900.0], "R": [20.0, 21.0, 22.0] * 8 + [400.0], "S": [5.0] * 19}
+    rows = [dict(product_code=p, kg=1.0, fob=v, line_no=n) for p, own in prices.items() for n, v in enumerate(own)]
+    got = {(r["product_code"], r["line_no"]): (r["median_price"], r["mad"], r["score"])
+           for r in distribution.unit_price_outliers(trade_lines(spark, rows).repartition(6)).collect()}
+    want = {}
+    for p in ("P", "R"):  # S has too few records
+        own = np.array(prices[p])
+        median = np.median(own)
+        mad = np.median(np.abs(own - median))
+        want |= {(p, n): pytest.approx((median, mad, abs(v - median) / mad))
+                 for n, v in enumerate(own) if abs(v - median) > 5 * mad}
+    assert got == want and {("P", 850), ("R", 24)} == set(got)
 
 
 def test_unit_value_index_by_hand(spark):
