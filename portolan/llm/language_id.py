@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.shared import text_rows
@@ -22,7 +22,7 @@ from portolan.llm.shared import text_rows
 BUCKETS, WIDTH, GROUPS = 1 << 15, 16, (1, 2, 3, 4)
 #: Letters whose groups are hashed at a time.
 BLOCK = 1 << 18
-#: The training sample: rows a language gives at most, and languages learned at most (the most frequent).
+#: The training sample: rows a language gives on average at most, and languages learned at most (the most frequent).
 ROWS_PER_LANGUAGE, LANGUAGES = 1_500, 200
 UNKNOWN = "und"
 _NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -90,7 +90,7 @@ def _train(rows: list[tuple[int, np.ndarray, np.ndarray]], classes: int, epochs:
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                        accuracy: float = 0.99) -> LanguageModel:
-    """Learn from a bounded sample of the rows with a language: ROWS_PER_LANGUAGE of each, picked by hash.
+    """Learn from a bounded sample of the rows with a language: about ROWS_PER_LANGUAGE of each, picked by hash.
 
     A fifth of the sample sets the temperature, so that scores are chances, and
     ``reject_below``, the least score from which on the model is right in
@@ -98,10 +98,14 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.filter("lang is not null and text is not null")
-    languages = sorted(r["lang"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (rows.filter(F.col("lang").isin(languages)).select("doc_id", "lang").withColumn("n", F.row_number().over(order))
-              .filter(F.col("n") <= ROWS_PER_LANGUAGE).select("doc_id", "lang").distinct())
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
+    if not sizes:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+    languages = sorted(sizes)
+    # A row is in the sample if its hash, as a number from 0 to 1, is below its language's share.
+    shares = F.create_map(*[F.lit(x) for name in languages for x in (name, ROWS_PER_LANGUAGE / sizes[name])])
+    place = F.xxhash64("doc_id", "text")
+    picked = rows.withColumn("place", place).filter(F.col("place") / 2.0**64 + 0.5 < F.try_element_at(shares, F.col("lang")))
 
     @F.pandas_udf("struct<groups binary, shares binary>")
     def counted(texts: pd.Series) -> pd.DataFrame:
@@ -114,8 +118,7 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pd.DataFrame(found, columns=["groups", "shares"])
 
     # Packed numbers keep the sample small on the driver.
-    sample = (rows.join(F.broadcast(picked), ["doc_id", "lang"])
-              .select("lang", F.xxhash64("doc_id").alias("place"), counted("text").alias("c")).select("lang", "place", "c.*").collect())
+    sample = picked.select("lang", "place", counted("text").alias("c")).select("lang", "place", "c.*").collect()
     sample.sort(key=lambda r: (r.lang, r.place, r.groups, r.shares))
     number = {name: n for n, name in enumerate(languages)}
     examples = [(number[r.lang], np.frombuffer(r.groups, "<u2"), np.frombuffer(r.shares, "<f4")) for r in sample if r.groups]
