@@ -27,6 +27,16 @@ def test_lines_against_brute_force(make_docs, odd_rows):
     assert sum(r.kept for r in found) == len(keep)
 
 
+def test_crowd_linked_step_by_step(make_docs):
+    """Each of many lines is like the next few only, so no line is like all others of its group."""
+    words = prose(3, 110).split()
+    lines = [" ".join(f"{word}x" if at < step else word for at, word in enumerate(words)) for step in range(0, 110, 2)]
+    assert alike(lines[0], lines[1]) >= 0.8 > alike(lines[0], lines[-1])
+    found = fuzzy_lines(make_docs(list(enumerate(lines)))).collect()
+    assert {r.keep_doc_id for r in found} == {0}
+    assert [r.doc_id for r in found if r.kept] == [0]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n \n")]])
 def test_no_lines(make_docs, rows):
     assert fuzzy_lines(make_docs(rows)).count() == 0
