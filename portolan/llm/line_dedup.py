@@ -22,7 +22,7 @@ from portolan.llm.shared import checkpointed, sized, text_rows
 
 #: Letters in a group, bands, and bins in a band: lines that share 0.8 of their groups meet with a chance above 0.998.
 GROUP, BANDS, ROWS = 8, 16, 5
-#: Lines that meet in one band before they are compared in two steps instead of all at once.
+#: Lines that may meet in one band and all be compared; larger groups are split by a second band.
 CROWD = 8
 _EMPTY = np.uint64(2**64 - 1)
 #: Letters whose groups are hashed at a time.
@@ -71,41 +71,28 @@ def alike(a: str, b: str) -> float:
     return (both := len(a & b)) / (len(a) + len(b) - both)
 
 
-def _meetings(lines: DataFrame) -> DataFrame:
+def _meetings(keyed: DataFrame) -> DataFrame:
     """Rows (line, band, key, members) for every line and band in which it meets another."""
-    met = lines.select("line", F.posexplode("bands").alias("band", "key"))
-    return met.withColumn("members", F.count("*").over(Window.partitionBy("band", "key"))).filter("members > 1")
+    return keyed.withColumn("members", F.count("*").over(Window.partitionBy("band", "key"))).filter("members > 1")
 
 
-def _candidates(met: DataFrame) -> DataFrame:
-    """Pairs (a, b) of lines that agree in a band.
+def _finer(met: DataFrame) -> DataFrame:
+    """Rows (line, band, key) that split crowds: lines meet again only if they agree in two of their crowded bands."""
+    own = met.filter(F.col("members") > CROWD).groupBy("line").agg(F.array_sort(F.collect_set(F.struct("band", "key"))).alias("own"))
+    other = own.select("line", "own", F.posexplode("own").alias("at", "first"))
+    other = other.select("line", "first", F.explode(F.expr("slice(own, at + 2, size(own))")).alias("second"))
+    return other.select("line", (F.col("first.band") * BANDS + F.col("second.band")).alias("band"),
+                        F.xxhash64("first.key", "second.key").alias("key"))
 
-    Up to CROWD lines are all paired. In a larger group each is paired with the
-    two before it and with the first, which joins most of a group of like lines;
-    ``_unsettled`` gives the pairs that are still open after that.
-    """
+
+def _candidates(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) of lines that meet: all in small groups; in a crowd each line
+    with the two before it and with the first, so pairs grow with the lines."""
     order = Window.partitionBy("band", "key").orderBy("line")
     few = [F.when(F.col("members") <= CROWD, F.lag("line", k).over(order)) for k in range(3, CROWD)]
     others = F.array(F.lag("line", 1).over(order), F.lag("line", 2).over(order), F.first("line").over(order), *few)
     return (met.select("line", others.alias("others")).select("line", F.explode("others").alias("other"))
-            .filter("other is not null and other != line").select(F.col("line").alias("a"), F.col("other").alias("b")).distinct())
-
-
-def _unsettled(met: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs (a, b) of larger groups whose lines no link connects yet.
-
-    Lines outside the largest connected part of their group are paired with all
-    lines of the group's other parts. Lines of one part need no comparison.
-    """
-    place = ["band", "key"]
-    met = met.filter(F.col("members") > CROWD).join(roots.withColumnRenamed("node", "line"), "line", "left")
-    met = met.select(*place, "line", F.coalesce("root", "line").alias("root"))
-    parts = met.groupBy(*place, "root").count().groupBy(*place).agg(
-        F.max(F.struct("count", "root")).alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
-    met = checkpointed(met.join(parts, place).select(*place, "line", "root", (F.col("root") == F.col("largest.root")).alias("main")))
-    rest = met.filter("not main").select(*place, F.col("line").alias("a"), F.col("root").alias("root_a"))
-    return (rest.join(met, place).filter((F.col("root") != F.col("root_a")) & (F.col("main") | (F.col("a") < F.col("line"))))
-            .select("a", F.col("line").alias("b")).distinct())
+            .filter("other is not null and other != line").select(F.col("line").alias("a"), F.col("other").alias("b")))
 
 
 def fuzzy_lines(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,7 +113,9 @@ def fuzzy_lines(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", tex
 
     signed = checkpointed(split.select("doc_id", (F.col("at") + 1).alias("line_no"), F.xxhash64("own").alias("line"),
                                        bands("own").alias("bands")))
-    met = checkpointed(_meetings(signed.select("line", "bands").dropDuplicates(["line"])))
+    keyed = signed.select("line", "bands").dropDuplicates(["line"]).select("line", F.posexplode("bands").alias("band", "key"))
+    met = checkpointed(_meetings(keyed))
+    pairs = checkpointed(_candidates(met).union(_candidates(_meetings(_finer(met)))).distinct())
     wanted = sized(checkpointed(met.select("line").distinct()))
     texts = checkpointed(split.select(F.xxhash64("own").alias("line"), "own").join(wanted, "line", "left_semi").dropDuplicates(["line"]))
 
@@ -134,16 +123,9 @@ def fuzzy_lines(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", tex
     def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([alike(x, y) for x, y in zip(a, b)], dtype="float64")
 
-    def links(pairs: DataFrame) -> DataFrame:
-        return checkpointed(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                            .filter(likeness("text_a", "text_b") >= least).select("a", "b"))
-
-    found = links(_candidates(met))
-    roots = connected_components(found)
-    more = links(_unsettled(met, roots))
-    if not more.isEmpty():
-        roots = connected_components(found.union(more))
-    roots = roots.withColumnRenamed("node", "line")
+    links = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+             .filter(likeness("text_a", "text_b") >= least).select("a", "b"))
+    roots = connected_components(links).withColumnRenamed("node", "line")
     placed = signed.select("doc_id", "line_no", "line", F.monotonically_increasing_id().alias("row"))  # fixed by the checkpoint
     first = placed.groupBy("line").agg(F.min(F.struct("doc_id", "line_no", "row")).alias("first"))
     first = checkpointed(first.join(roots, "line", "left").select("line", F.coalesce("root", "line").alias("root"), "first"))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from hashlib import sha256
+
 import pytest
 
 from llm_texts import prose
@@ -27,14 +29,13 @@ def test_lines_against_brute_force(make_docs, odd_rows):
     assert sum(r.kept for r in found) == len(keep)
 
 
-def test_crowd_linked_step_by_step(make_docs):
-    """Each of many lines is like the next few only, so no line is like all others of its group."""
-    words = prose(3, 110).split()
-    lines = [" ".join(f"{word}x" if at < step else word for at, word in enumerate(words)) for step in range(0, 110, 2)]
-    assert alike(lines[0], lines[1]) >= 0.8 > alike(lines[0], lines[-1])
-    found = fuzzy_lines(make_docs(list(enumerate(lines)))).collect()
-    assert {r.keep_doc_id for r in found} == {0}
-    assert [r.doc_id for r in found if r.kept] == [0]
+def test_pairs_within_a_crowd(make_docs):
+    """Lines of one form that are nearly alike, each with a single line that is."""
+    form = "".join(sha256(b"form %d" % n).hexdigest() for n in range(5))
+    lines = [form[:100] + sha256(b"%d" % n).hexdigest()[:30] + form[130:300] for n in range(150)]
+    assert 0.7 < alike(lines[0], lines[1]) < 0.8
+    found = fuzzy_lines(make_docs([(n, f"{line}\n{line} end") for n, line in enumerate(lines)])).collect()
+    assert sorted((r.doc_id, r.line_no) for r in found if r.kept) == [(n, 1) for n in range(150)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n \n")]])
