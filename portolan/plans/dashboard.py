@@ -218,12 +218,16 @@ def factor_composition(spark: SparkSession, folder: str, flows: Sequence[str] =
     return rankings.factor_composition(_border_records(data.coded, (), flows), data.dims.names("factor"))
 
 
-def border_period_summary(spark: SparkSession, folder: str, months_back: int = 12) -> DataFrame:
-    """Per-post top-ten products over the trailing months, rolled up by label."""
+def _recent_border_products(spark: SparkSession, folder: str, months_back: int, border_codes: Sequence[str]) -> DataFrame:
     data = TradeData(spark, folder)
-    recent = metrics.trailing_window(data.current, data.current, months_back)
-    top = rankings.border_top_products(recent, 10, data.dims.names("border"), data.dims.names("product"))
-    return rankings.border_period_summary(top)
+    recent = _border_records(metrics.trailing_window(data.current, data.current, months_back), border_codes)
+    return rankings.border_top_products(recent, 10, data.dims.names("border"), data.dims.names("product"))
+
+
+def border_period_summary(spark: SparkSession, folder: str, months_back: int = 12,
+                          border_codes: Sequence[str] = ()) -> DataFrame:
+    """Per-post top-ten products over the trailing months, rolled up by label."""
+    return rankings.border_period_summary(_recent_border_products(spark, folder, months_back, border_codes))
 
 
 def border_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,3 +280,25 @@ def operations_report(spark: SparkSession, folder: str, limit: int = 500, out: s
     report = reports.operations_report(top_operations(spark, folder, limit)).checkpoint(eager=True)
     export_csv(report, out or f"{work_folder(spark, 'reports')}/operations")
     return report
+
+
+def border_report(spark: SparkSession, folder: str, months_back: int = 12, border_codes: Sequence[str] = (),
+                  out: str | None = None) -> DataFrame:
+    """Labelled figures per border post and flow; the product rows behind them are written as CSV to ``out``."""
+    top = _recent_border_products(spark, folder, months_back, border_codes).checkpoint()
+    export_csv(top, out or f"{work_folder(spark, 'reports')}/border_products")
+    return reports.border_report(rankings.border_period_summary(top))
+
+
+def truck_report(spark: SparkSession, folder: str, n: int = 200, out: str | None = None) -> DataFrame:
+    """Labelled truckloads of the n leading products; the plain figures are written as CSV to ``out``."""
+    loads = truckloads(spark, folder, n).checkpoint()
+    export_csv(loads, out or f"{work_folder(spark, 'reports')}/truckloads")
+    return reports.truck_report(loads)
+
+
+def municipality_report(spark: SparkSession, folder: str, n: int = 15, out: str | None = None) -> DataFrame:
+    """The n leading municipalities in billions per flow; also written as CSV to ``out``."""
+    report = reports.municipality_report(top_municipalities(spark, folder, n)).checkpoint()
+    export_csv(report, out or f"{work_folder(spark, 'reports')}/municipalities")
+    return report

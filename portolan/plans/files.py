@@ -13,7 +13,7 @@ from portolan.sources.tables import TradeTables
 
 def typed_fact_scan(spark: SparkSession, landing_folder: str) -> DataFrame:
     """Every data line of the landed fact CSV files, typed by header name."""
-    return csv_files.read_typed_csv(spark, csv_files.csv_paths(spark, landing_folder))
+    return csv_files.read_typed_csv(spark, csv_files.csv_paths(spark, landing_folder)).drop("release_at")
 
 
 def product_code_scan(spark: SparkSession, landing_folder: str) -> DataFrame:
