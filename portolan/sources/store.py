@@ -7,8 +7,10 @@ Layout under the store folder:
   ``source_file`` for a per-file store).
 * ``manifest/v=<n>-<id>/`` -- what a run committed: ``partitions`` (the live
   directory of every partition), ``releases`` (the release applied per source
-  file) and ``state`` (a note such as the code-table fingerprint), closed by a
-  ``_COMMITTED`` marker written last.
+  file) and ``state`` (a note such as the code-table fingerprint).
+* ``manifest/commit-<n>`` -- written last; names the manifest of version n. It
+  can be created only once, so of two runs at the same time one fails and is
+  repeated, and no committed release is lost.
 
 A refresh writes only the partitions it changes, into directories of its own
 run, then commits a new manifest. Nothing is ever overwritten or deleted, so
@@ -27,6 +29,7 @@ from urllib.parse import unquote
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Observation
@@ -38,7 +41,7 @@ from portolan.sources import fs
 # Directory name Spark gives a NULL partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_VERSION_DIR = re.compile(r"/v=(\d+)-([0-9a-z]+)$")
+_COMMIT_FILE = re.compile(r"/commit-(\d+)$")
 
 RELEASES_SCHEMA = StructType([StructField("source_file", StringType()),
                               StructField("release_at", TimestampType())])
@@ -49,6 +52,10 @@ def _partition_schema(keys: tuple[str, ...], data_schema: StructType) -> StructT
     return StructType(fields)
 
 
+class ConcurrentCommitError(RuntimeError):
+    """Another run committed first; its version stands and this run can be repeated."""
+
+
 @dataclass
 class Commit:
     """What one refresh did."""
@@ -81,12 +88,21 @@ class ReleaseStore:
 
     def committed(self) -> tuple[int, str | None]:
         """(version, folder) of the latest committed manifest; (0, None) if none."""
-        best: tuple[int, str | None] = (0, None)
-        for d in fs.list_dirs(self.spark, f"{self.manifest_root}/v=*"):
-            m = _VERSION_DIR.search(d)
-            if m and fs.exists(self.spark, f"{d}/_COMMITTED") and int(m.group(1)) > best[0]:
-                best = (int(m.group(1)), d)
-        return best
+        found = [(int(m.group(1)), path) for path, _, _ in fs.list_files(self.spark, self.manifest_root)
+                 if (m := _COMMIT_FILE.search(path))]
+        if not found:
+            return 0, None
+        version, path = max(found)
+        return version, f"{self.manifest_root}/{fs.read_line(self.spark, path)}"
+
+    def _commit(self, version: int, manifest: str) -> None:
+        path = f"{self.manifest_root}/commit-{version}"
+        try:
+            fs.write_text(self.spark, path, manifest)
+        except Py4JJavaError as error:
+            if fs.exists(self.spark, path):
+                raise ConcurrentCommitError(f"another run committed version {version} of {self.root} first") from error
+            raise
 
     def partitions(self) -> DataFrame:
         """Live partitions: key values and directory."""
@@ -195,11 +211,12 @@ class ReleaseStore:
         new_parts = kept.unionByName(fresh)
         new_rel = stored_rel.where(~F.col("source_file").isin(touched)) if touched else stored_rel
         new_rel = new_rel.unionByName(changed)
-        folder = f"{self.manifest_root}/v={version + 1}-{run}"
+        manifest = f"v={version + 1}-{run}"
+        folder = f"{self.manifest_root}/{manifest}"
         new_parts.coalesce(1).write.parquet(f"{folder}/partitions")
         new_rel.coalesce(1).write.parquet(f"{folder}/releases")
         spark.createDataFrame([(note,)], "note string").coalesce(1).write.parquet(f"{folder}/state")
-        fs.write_text(spark, f"{folder}/_COMMITTED", run)
+        self._commit(version + 1, manifest)
         return Commit(version + 1, len(changed_files), len(removed_files), len(written), rows_written)
 
     def _written_partitions(self, dirs: list[str]) -> DataFrame:
