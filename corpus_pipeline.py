@@ -29,12 +29,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id stays."""
+    """Of each group of near duplicates, the document with the smallest id stays; one without an id only if none has any."""
     found = simhash_dedup.near_duplicates(docs, SHINGLE_WORDS, RADIUS)
-    first = (found.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .groupBy("doc_id", "text_hash").agg(F.count("*").alias("copies"))
-             .groupBy("doc_id").agg(F.min(F.struct("text_hash", "copies")).alias("kept")))  # an id may stand for several texts
-    return keep_listed(docs, first.select("doc_id", "kept.text_hash", "kept.copies"))
+    first = (found.groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+             .groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "copies")).alias("kept")))
+    return keep_listed(docs, first.select("kept.doc_id", "kept.text_hash", "kept.copies"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,10 +112,11 @@ def near_links(fingerprints: DataFrame, radius: int, parts: int = 2) -> DataFram
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int, radius: int, parts: int = 2,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: doc_id, fp (signed long), text_hash, component_id.
+    """One row per row of ``docs``: doc_id, fp (signed long), text_hash, root, component_id.
 
     Documents are linked when their fingerprints differ in at most ``radius``
-    bits; component_id is the smallest id that links lead to. A null or empty
+    bits; root is the smallest fingerprint and component_id the smallest id that
+    links lead to. Only root tells components apart where ids are null or repeated. A null or empty
     text has fingerprint zero and is linked like any other. Ids that are null
     never name a component unless it has no other. Other columns are ignored.
     """
@@ -127,4 +128,4 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int, radius: int, parts:
     owned = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     owned = checkpointed(owned.select("fp", "root", "low_id"))
     named = owned.groupBy("root").agg(F.min("low_id").alias("component_id"))
-    return rows.join(owned.select("fp", "root").join(named, "root").select("fp", "component_id"), "fp")
+    return rows.join(owned.select("fp", "root").join(named, "root"), "fp").select("doc_id", "fp", "text_hash", "root", "component_id")
