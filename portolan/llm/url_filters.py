@@ -3,8 +3,9 @@
 Rules decide first. For all other URLs the paths of a host form a tree: where
 most URLs continue differently, the segments become a wildcard, and sibling
 branches whose labels don't differ by more than chance are counted together. A
-template is blocked if most of its labelled URLs are bad, smoothed by a prior.
-URLs are labelled by the rules and by words that only bad sites use.
+template is blocked if most of its URLs count as bad, smoothed by a prior. URLs
+are labelled by the rules and by words that only bad sites use; all others speak
+for their template.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ LEVELS = 3
 LEAST_VARIABLE, VARIABLE_SHARE = 5, 0.5
 #: Smoothing: as many URLs as this are assumed to be bad with the prior's chance.
 PRIOR_WEIGHT, PRIOR = 2.0, 0.1
+#: A URL without a rule or bad word counts as half a good one, since bad sites don't use such words in every path.
+UNMARKED_WEIGHT = 0.5
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -49,7 +52,7 @@ def url_verdicts(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "
     """One row per row of ``pages``: page_id, host, path, rule, verdict, template, badness.
 
     ``rules`` are pairs of a host with the beginning of a path, and ``block`` or
-    ``allow``. ``badness`` is the smoothed share of bad URLs of the template.
+    ``allow``. ``badness`` is the smoothed share of bad URLs among all of the template.
     URLs without a host form one tree of their own. Other columns are ignored.
     """
     host, path = host_and_path(F.col(url_col))
@@ -58,26 +61,27 @@ def url_verdicts(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "
     marked = F.concat("host", "path").rlike(rf"(?i)(^|[^a-z])({'|'.join(BAD_WORDS)})([^a-z]|$)")
     urls = urls.select("*", rule.alias("rule"), verdict.alias("ruled"), F.lit("").alias("template"),
                        F.split(F.regexp_replace("path", "^/", ""), "/").alias("segments"))
-    urls = checkpointed(urls.withColumn("bad", F.when(F.col("ruled").isNotNull(), (F.col("ruled") == "block").cast("int"))
-                                        .when(marked, 1)))
+    ruled = F.col("ruled").isNotNull()
+    urls = checkpointed(urls.withColumn("bad", F.when(ruled, (F.col("ruled") == "block").cast("int")).otherwise(marked.cast("int")))
+                        .withColumn("weight", F.when(ruled | (F.col("bad") == 1), 1.0).otherwise(UNMARKED_WEIGHT)))
     for level in range(LEVELS):
         part = F.get("segments", F.lit(level)) if level < LEVELS - 1 else F.array_join(F.slice("segments", LEVELS, 2**30), "/")
         urls = urls.withColumn("part", F.nullif(part, F.lit("")))
         children = (urls.filter("part is not null").groupBy("host", "template", "part")
-                    .agg(F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
+                    .agg(F.count("*").alias("urls"), F.sum("weight").alias("weight"), F.sum("bad").alias("bad")))
         branches = children.groupBy("host", "template").agg(
-            F.count("*").alias("different"), F.sum("urls").alias("urls"), F.try_divide(F.sum("bad"), F.sum("labelled")).alias("share"))
+            F.count("*").alias("different"), F.sum("urls").alias("urls"), (F.sum("bad") / F.sum("weight")).alias("share"))
         variable = (F.col("different") >= LEAST_VARIABLE) & (F.col("different") >= VARIABLE_SHARE * F.col("b.urls"))
-        # A labelled branch is like its siblings if its bad URLs are within two standard deviations of their common share.
-        spread = F.sqrt(F.col("labelled") * F.col("share") * (1 - F.col("share")))
-        alike = (F.col("labelled") > 0) & (F.abs(F.col("bad") - F.col("labelled") * F.col("share")) <= 2 * spread)
+        # A branch is like its siblings if its bad URLs are within two standard deviations of their common share.
+        spread = F.sqrt(F.col("weight") * F.col("share") * (1 - F.col("share")))
+        alike = (F.col("different") > 1) & (F.abs(F.col("bad") - F.col("weight") * F.col("share")) <= 2 * spread)
         names = children.alias("c").join(branches.alias("b"), ["host", "template"]).select(
             "host", "template", "part", F.when(variable, "*").when(alike, "+").otherwise(F.col("part")).alias("name"))
         urls = checkpointed(urls.join(names, ["host", "template", "part"], "left").withColumn(
             "template", F.when(F.col("name").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), "name")))
             .drop("part", "name"))
     purity = urls.groupBy("host", "template").agg(
-        ((F.coalesce(F.sum("bad"), F.lit(0)) + PRIOR_WEIGHT * PRIOR) / (F.count("bad") + PRIOR_WEIGHT)).alias("badness"))
+        ((F.sum("bad") + PRIOR_WEIGHT * PRIOR) / (F.sum("weight") + PRIOR_WEIGHT)).alias("badness"))
     return urls.join(purity, ["host", "template"]).select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("badness") > 0.5, "block").otherwise("allow")).alias("verdict"), "template", "badness")

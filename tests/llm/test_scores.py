@@ -97,3 +97,9 @@ def test_url_verdicts(spark):
     assert all(rows[100 + n].verdict == "block" and rows[200 + n].verdict == "allow" for n in range(40))
     assert url_verdicts(pages.limit(0), RULES).count() == 0
     assert url_verdicts(pages.filter(F.lit(False)), []).count() == 0
+
+
+def test_few_bad_words_do_not_block_a_large_site(spark):
+    urls = [(n, f"http://site.test/en/article-{n}{'-slots' if n < 2 else ''}") for n in range(400)]
+    found = url_verdicts(spark.createDataFrame(urls, "page_id long, url string"), [])
+    assert found.filter("verdict = 'allow'").count() == 400
