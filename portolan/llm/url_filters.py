@@ -20,8 +20,6 @@ from portolan.llm.shared import checkpointed
 #: Words between punctuation in a host or path that mark advertising, gambling, pill and adult sites.
 BAD_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "lottery", "pills", "poker",
              "porn", "sex", "slots", "viagra", "xxx")
-#: Levels of the tree; what lies deeper counts as one segment.
-LEVELS = 3
 #: A branch with at least so many different continuations, for most of its URLs, has a variable segment.
 LEAST_VARIABLE, VARIABLE_SHARE = 5, 0.5
 #: Smoothing: as many URLs as this are assumed to be bad with the prior's chance.
@@ -60,26 +58,33 @@ def url_verdicts(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "
     rule, verdict = _first_rule(rules, F.col("host"), F.col("path"))
     marked = F.concat("host", "path").rlike(rf"(?i)(^|[^a-z])({'|'.join(BAD_WORDS)})([^a-z]|$)")
     urls = urls.select("*", rule.alias("rule"), verdict.alias("ruled"), F.lit("").alias("template"),
-                       F.split(F.regexp_replace("path", "^/", ""), "/").alias("segments"))
+                       F.filter(F.split("path", "/"), lambda part: part != "").alias("segments"))
     ruled = F.col("ruled").isNotNull()
     urls = checkpointed(urls.withColumn("bad", F.when(ruled, (F.col("ruled") == "block").cast("int")).otherwise(marked.cast("int")))
                         .withColumn("weight", F.when(ruled | (F.col("bad") == 1), 1.0).otherwise(UNMARKED_WEIGHT)))
-    for level in range(LEVELS):
-        part = F.get("segments", F.lit(level)) if level < LEVELS - 1 else F.array_join(F.slice("segments", LEVELS, 2**30), "/")
-        urls = urls.withColumn("part", F.nullif(part, F.lit("")))
-        children = (urls.filter("part is not null").groupBy("host", "template", "part")
-                    .agg(F.count("*").alias("urls"), F.sum("weight").alias("weight"), F.sum("bad").alias("bad")))
+    done, left = urls.filter("size(segments) = 0"), urls.filter("size(segments) > 0")
+    while not left.isEmpty():
+        left = left.withColumn("part", F.get("segments", F.lit(0)))
+        way = F.xxhash64("segments")
+        children = left.groupBy("host", "template", "part").agg(
+            F.count("*").alias("urls"), F.sum("weight").alias("weight"), F.sum("bad").alias("bad"), F.min(way).alias("low"), F.max(way).alias("high"))
         branches = children.groupBy("host", "template").agg(
-            F.count("*").alias("different"), F.sum("urls").alias("urls"), (F.sum("bad") / F.sum("weight")).alias("share"))
+            F.count("*").alias("different"), F.sum("urls").alias("urls"), (F.sum("bad") / F.sum("weight")).alias("share"),
+            (F.min("low") == F.max("high")).alias("single"))
         variable = (F.col("different") >= LEAST_VARIABLE) & (F.col("different") >= VARIABLE_SHARE * F.col("b.urls"))
         # A branch is like its siblings if its bad URLs are within two standard deviations of their common share.
         spread = F.sqrt(F.col("weight") * F.col("share") * (1 - F.col("share")))
         alike = (F.col("different") > 1) & (F.abs(F.col("bad") - F.col("weight") * F.col("share")) <= 2 * spread)
         names = children.alias("c").join(branches.alias("b"), ["host", "template"]).select(
-            "host", "template", "part", F.when(variable, "*").when(alike, "+").otherwise(F.col("part")).alias("name"))
-        urls = checkpointed(urls.join(names, ["host", "template", "part"], "left").withColumn(
-            "template", F.when(F.col("name").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), "name")))
-            .drop("part", "name"))
+            "host", "template", "part", "single", F.when(variable, "*").when(alike, "+").otherwise(F.col("part")).alias("name"))
+        # Where all URLs go on in the same way, nothing branches any more and the rest is taken at once.
+        step = F.when(F.col("single"), F.array_join("segments", "/")).otherwise(F.col("name"))
+        rest = F.when(F.col("single"), F.array().cast("array<string>")).otherwise(F.slice("segments", 2, 2**30))
+        left = checkpointed(left.join(names, ["host", "template", "part"]).select(
+            *[c for c in urls.columns if c not in ("template", "segments")],
+            F.concat("template", F.lit("/"), step).alias("template"), rest.alias("segments")))
+        done, left = done.unionByName(left.filter("size(segments) = 0")), left.filter("size(segments) > 0")
+    urls = done
     purity = urls.groupBy("host", "template").agg(
         ((F.sum("bad") + PRIOR_WEIGHT * PRIOR) / (F.sum("weight") + PRIOR_WEIGHT)).alias("badness"))
     return urls.join(purity, ["host", "template"]).select(

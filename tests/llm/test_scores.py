@@ -103,3 +103,10 @@ def test_few_bad_words_do_not_block_a_large_site(spark):
     urls = [(n, f"http://site.test/en/article-{n}{'-slots' if n < 2 else ''}") for n in range(400)]
     found = url_verdicts(spark.createDataFrame(urls, "page_id long, url string"), [])
     assert found.filter("verdict = 'allow'").count() == 400
+
+
+def test_deep_branches_have_their_own_verdicts(spark):
+    urls = [(n, f"http://site.test/shop/en/{'casino' if n % 2 else 'news'}/2024/{n}") for n in range(80)]
+    found = url_verdicts(spark.createDataFrame(urls, "page_id long, url string"), []).collect()
+    assert {(r.page_id % 2, r.template, r.verdict) for r in found} == {
+        (0, "/shop/en/news/2024/*", "allow"), (1, "/shop/en/casino/2024/*", "block")}
