@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -80,6 +81,46 @@ def window_hashes(word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes
 
 
+def alignments(hits: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    """Ways to lay a question over one place of a document, as windows (place in the question, in the document, size) in order.
+
+    Where a template repeats itself, a window is found several times, but each
+    way has it once. First come those without a shift, then the one that joins
+    most windows across shifts, each of which must gain more than a window.
+    """
+    straight: dict[int, list] = defaultdict(list)
+    for hit in sorted(set(hits)):
+        straight[hit[1] - hit[0]].append(hit)
+    yield from straight.values()
+    if len(straight) == 1:
+        return
+    ends: dict[int, tuple] = {}  # by shift: windows less shifts, last window, what came before it
+    for _, same in groupby(sorted(set(hits)), key=lambda hit: hit[0]):
+        longer = {}
+        for hit in same:
+            shift = hit[1] - hit[0]
+            before = [(end[0] - (other != shift), end) for other, end in ends.items() if end[1][1] < hit[1]]
+            score, end = max(before, key=lambda b: b[0], default=(0, None))
+            longer[shift] = (score + 1, hit, end)
+        ends.update(longer)
+    end, found = max(ends.values(), key=lambda e: e[0]), []
+    while end:
+        found.append(end[1])
+        end = end[2]
+    yield found[::-1]
+
+
+def matched_words(found: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Each word of the question in ``found`` with one word of the document, in order."""
+    pairs, last = [], (-1, -1)
+    for ours, theirs, size in found:
+        for k in range(size):
+            if ours + k > last[0] and theirs + k > last[1]:
+                last = (ours + k, theirs + k)
+                pairs.append(last)
+    return pairs
+
+
 class Questions:
     """Template windows of some benchmark items, sorted by hash."""
 
@@ -114,7 +155,7 @@ class Questions:
                 for k in range(left[n], right[n]):
                     yield int(item[k]), int(place[k]), int(at[n]), size
 
-    def consistent(self, item: int, pairs: set[tuple[int, int]], at: np.ndarray, tokens: list[str]) -> tuple[bool, bool]:
+    def consistent(self, item: int, pairs: list[tuple[int, int]], at: np.ndarray, tokens: list[str]) -> tuple[bool, bool]:
         """Whether slot values map one to one, and whether all of them are unchanged."""
         forward: dict[str, str] = {}
         backward: dict[str, str] = {}
@@ -134,15 +175,16 @@ class Questions:
             places[item, shift].append((ours, theirs, size))
             places[item, shift + 1].append((ours, theirs, size))
         best: dict[int, dict] = {}
-        for (item, _), found in places.items():
-            covered = len({ours for ours, _, _ in found}) / self.windows[item]
-            if covered < share or (item in best and best[item]["share"] >= covered):
+        for (item, _), hits in places.items():
+            if len({ours for ours, _, _ in hits}) < share * self.windows[item]:
                 continue
-            pairs = {(ours + k, theirs + k) for ours, theirs, size in found for k in range(size)}
-            agree, same = self.consistent(item, pairs, at, tokens)
-            if agree:
-                best[item] = {"item_id": self.ids[item], "share": covered, "changed": not same,
-                              "first_word": min(t for _, t, _ in found)}
+            for found in alignments(hits):
+                covered = len(found) / self.windows[item]
+                if covered < share or (item in best and (best[item]["share"], not best[item]["changed"]) >= (covered, True)):
+                    continue
+                agree, same = self.consistent(item, matched_words(found), at, tokens)
+                if agree and (item not in best or (covered, same) > (best[item]["share"], not best[item]["changed"])):
+                    best[item] = {"item_id": self.ids[item], "share": covered, "changed": not same, "first_word": found[0][1]}
         return [best[i] for i in sorted(best)]
 
 

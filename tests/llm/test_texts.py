@@ -107,6 +107,20 @@ def test_questions_are_found(spark, make_docs, text, items, changed):
     assert decontamination.without_leaks(docs, benchmark).count() == (0 if items else 2)
 
 
+@pytest.mark.parametrize("question, text, changed", [
+    ("Find the mean of 3, 7, 8, 2, 9, 4", None, False),
+    ("Tom has 3 apples, Ann has 5 apples, Bob has 7 apples", None, False),
+    ("Tom has 3 apples, Ann has 5 apples, Bob has 7 apples", "Tom has 4 apples, Eve has 6 apples, Jim has 9 apples", True),
+    ("Find the mean of 3, 7, 8, 2, 9, 4", "Find the mean of 5, 5, 5, 5, 5, 5", None),
+    ("In the garden Anna plants 9 rows of red tulips and then she waters all of them until the evening",
+     "In the garden Mary Ann plants 9 rows of red tulips and then she waters all of them until the evening", True),
+])
+def test_questions_with_repeated_templates(question, text, changed):
+    questions = decontamination.Questions([(1, question)], 5)
+    found = questions.found_in(f"{prose(1, 30)}.\n{text or question}. {prose(2, 30)}", decontamination.Codes(questions.words), 0.8)
+    assert [f["changed"] for f in found] == ([] if changed is None else [changed])
+
+
 def test_questions_in_several_passes(spark, make_docs, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 1)
     benchmark = spark.createDataFrame(QUESTIONS, "item_id long, text string")
