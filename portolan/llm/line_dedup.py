@@ -3,7 +3,9 @@
 Every line is signed with the least hash of its letter groups in each of many
 bins. Lines that agree in all bins of a band are candidates; their letter groups
 are then compared exactly. Distributed union-find joins the pairs that are alike
-enough, and one line of each component is kept.
+enough, and one line of each component is kept. Where many lines meet, only some
+pairs are compared at first; lines that this leaves apart meet again on their
+rarest letter groups, of which lines that are alike must share one.
 
 Signing and comparing run in numpy and Python over Arrow batches; built-in
 functions take too long for that many minima. Everything else is DataFrame
@@ -87,7 +89,7 @@ def _finer(met: DataFrame) -> DataFrame:
 
 def _candidates(met: DataFrame) -> DataFrame:
     """Pairs (a, b) of lines that meet: all in small groups; in a crowd each line
-    with the two before it and with the first, so pairs grow with the lines."""
+    with the two before it and with the first. ``_unsettled`` gives the others."""
     order = Window.partitionBy("band", "key").orderBy("line")
     few = [F.when(F.col("members") <= CROWD, F.lag("line", k).over(order)) for k in range(3, CROWD)]
     others = F.array(F.lag("line", 1).over(order), F.lag("line", 2).over(order), F.first("line").over(order), *few)
@@ -95,6 +97,36 @@ def _candidates(met: DataFrame) -> DataFrame:
             .filter("other is not null and other != line").select(F.col("line").alias("a"), F.col("other").alias("b")))
 
 
+def _unsettled(met: DataFrame, roots: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of lines from crowds that no link connects yet, though they may be alike by ``least``.
+
+    Of two such lines, each has a shared letter group among its rarest ones: if
+    all of these were missing in the other line, too few groups would be left.
+    """
+    crowd = met.filter(F.col("members") > CROWD).join(roots.toDF("line", "root"), "line", "left")
+    crowd = checkpointed(crowd.select("band", "key", "line", F.coalesce("root", "line").alias("root")))
+    split = crowd.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    lines = crowd.join(split, ["band", "key"], "left_semi").select("line", "root").distinct()
+
+    @F.pandas_udf("array<string>")
+    def pieces(own: pd.Series) -> pd.Series:
+        return pd.Series([list(groups(line)) for line in own], dtype=object)
+
+    found = texts.join(lines, "line").select("line", "root", pieces("own").alias("groups"))
+    found = checkpointed(found.select("line", "root", F.size("groups").alias("size"), F.explode("groups").alias("group"))
+                         .withColumn("group", F.xxhash64("group")))
+    common = found.groupBy("group").agg(F.count("*").alias("lines")).filter("lines > 1")
+    ranked = found.join(common, "group", "left").groupBy("line", "root", "size").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("lines", F.lit(1)).alias("lines"), "group"))).alias("groups"))
+    rarest = F.slice("groups", F.lit(1), (F.col("size") - F.ceil(F.col("size") * least - 1e-6) + 1).cast("int"))
+    rare = checkpointed(ranked.select("line", "root", "size", F.explode(rarest).alias("g")).filter("g.lines > 1")
+                        .select("line", "root", "size", "g.group"))
+    a, b = rare.toDF("a", "root_a", "size_a", "group"), rare.toDF("b", "root_b", "size_b", "group")
+    return (a.join(b, "group").filter((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
+                                      & (F.least("size_a", "size_b") >= least * F.greatest("size_a", "size_b") - 1e-6))
+            .select("a", "b").distinct())
+
+
 def fuzzy_lines(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each line of ``docs`` that isn't blank: doc_id, line_no (from 1), line, keep_doc_id, keep_line_no, kept.
 
@@ -123,9 +155,16 @@ def fuzzy_lines(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", tex
     def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([alike(x, y) for x, y in zip(a, b)], dtype="float64")
 
-    links = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-             .filter(likeness("text_a", "text_b") >= least).select("a", "b"))
-    roots = connected_components(links).withColumnRenamed("node", "line")
+    def links(pairs: DataFrame) -> DataFrame:
+        return checkpointed(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                            .filter(likeness("text_a", "text_b") >= least).select("a", "b"))
+
+    found = links(pairs)
+    roots = connected_components(found)
+    more = links(_unsettled(met, roots, texts, least))
+    if not more.isEmpty():
+        roots = connected_components(found.union(more))
+    roots = roots.withColumnRenamed("node", "line")
     placed = signed.select("doc_id", "line_no", "line", F.monotonically_increasing_id().alias("row"))  # fixed by the checkpoint
     first = placed.groupBy("line").agg(F.min(F.struct("doc_id", "line_no", "row")).alias("first"))
     first = checkpointed(first.join(roots, "line", "left").select("line", F.coalesce("root", "line").alias("root"), "first"))

@@ -38,6 +38,17 @@ def test_pairs_within_a_crowd(make_docs):
     assert sorted((r.doc_id, r.line_no) for r in found if r.kept) == [(n, 1) for n in range(150)]
 
 
+def test_links_within_a_crowd(make_docs):
+    """Many lines of one form, of which each is alike by just enough to one other."""
+    form = "".join(sha256(b"form %d" % n).hexdigest() for n in range(5))[:300]
+    own = lambda n: "".join(chr(0x4E00 + 50 * n + k) for k in range(26))
+    lines = [form[:100] + own(n) + form[126:] for n in range(150)]
+    others = [form[:100] + own(n)[:2] + own(n + 150)[2:] + form[126:] for n in range(150)]
+    assert alike(lines[0], lines[1]) < 0.8 < alike(lines[0], others[0]) < 0.82
+    found = fuzzy_lines(make_docs([(n, f"{a}\n{b}") for n, (a, b) in enumerate(zip(lines, others))])).collect()
+    assert sorted((r.doc_id, r.line_no) for r in found if r.kept) == [(n, 1) for n in range(150)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n \n")]])
 def test_no_lines(make_docs, rows):
     assert fuzzy_lines(make_docs(rows)).count() == 0
