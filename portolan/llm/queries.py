@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm import (decontamination, exact_dedup, language_id, line_dedup, lm_scoring, sentencepiece_text, simhash_dedup,
-                          token_counts, toxicity, url_filters)
+from portolan.llm import (decontamination, exact_dedup, language_id, line_dedup, lm_scoring, packing, sentencepiece_text,
+                          simhash_dedup, token_counts, toxicity, url_filters)
 from portolan.llm.shared import id_fold
 
 
@@ -95,3 +95,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every document, with the line that is kept for it."""
     return line_dedup.fuzzy_lines(_table(spark, folder, "documents"))
+
+
+#: Tokens of a training sequence.
+SEQUENCE_TOKENS = 2048
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """The place of every document in training sequences, under the word vocabulary of 49,000 pieces."""
+    tokenizer_folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    return packing.packed_documents(spark, _table(spark, folder, "documents"), f"{tokenizer_folder}/word_bpe_49k.json", SEQUENCE_TOKENS)
