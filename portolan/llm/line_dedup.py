@@ -112,6 +112,7 @@ def _unsettled(met: DataFrame, roots: DataFrame, texts: DataFrame, least: float)
     def pieces(own: pd.Series) -> pd.Series:
         return pd.Series([list(groups(line)) for line in own], dtype=object)
 
+    pieces = pieces.asNondeterministic()  # else Spark also runs it below the join, on the lines of no crowd
     found = texts.join(lines, "line").select("line", "root", pieces("own").alias("groups"))
     found = checkpointed(found.select("line", "root", F.size("groups").alias("size"), F.explode("groups").alias("group"))
                          .withColumn("group", F.xxhash64("group")))

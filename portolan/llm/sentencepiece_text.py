@@ -24,7 +24,9 @@ from portolan.llm.shared import text_rows
 
 SPACE = "▁"
 #: Characters that are drawn together, which bounds memory for long texts and many texts.
-BLOCK = 1_000_000
+BLOCK = 250_000
+#: Letters of new words whose lattices are filtered together, and nodes of lattices that a task remembers.
+PORTION, REMEMBERED = 100_000, 2_000_000
 _WORDS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
@@ -81,13 +83,37 @@ class Lattices:
     """
 
     def __init__(self, pieces: Pieces) -> None:
-        self.pieces, self.ends, self.nodes = pieces, {}, 0
-        self.upto, self.ids, self.back, self.first = (np.empty(0, t) for t in (np.float64, np.int32, np.int32, np.int64))
+        self.pieces = pieces
+        self.upto, self.ids, self.back, self.first = (np.empty(REMEMBERED, t) for t in (np.float64, np.int32, np.int32, np.int64))
+        self.forget()
+
+    def forget(self) -> None:
+        self.ends: dict[str, int] = {}
+        self.nodes = self.edges = 0
 
     def add(self, words: set[str]) -> None:
-        """Filter the lattices of new words, all words together, one place after the other."""
-        if not words:
-            return
+        """Filter the lattices of new words, a portion at a time."""
+        portion, letters = [], 0
+        for word in words:
+            portion.append(word)
+            letters += len(word)
+            if letters >= PORTION:
+                self._filter(portion)
+                portion, letters = [], 0
+        if portion:
+            self._filter(portion)
+
+    def _keep(self, name: str, at: int, values: np.ndarray) -> None:
+        """Write ``values`` behind the first ``at``, in a longer array where they don't fit."""
+        held = getattr(self, name)
+        if at + len(values) > len(held):
+            longer = np.empty(max(at + len(values), len(held) * 3 // 2), held.dtype)
+            longer[:at] = held[:at]
+            setattr(self, name, longer)
+        getattr(self, name)[at : at + len(values)] = values
+
+    def _filter(self, words: list[str]) -> None:
+        """Filter the lattices of all words together, one place after the other."""
         encoded = [w.encode("utf-8", "surrogatepass") for w in words]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         begin, start, length, ids, chance = self._matches(np.frombuffer(b"".join(encoded), np.uint8), sizes)
@@ -118,11 +144,13 @@ class Lattices:
             upto /= np.repeat(upto[heads + counts - 1], counts)
 
         first = np.full(nodes, -1, np.int64)
-        first[target[heads]] = heads + len(self.ids)
+        first[target[heads]] = heads + self.edges
         self.ends.update(zip(words, (self.nodes + np.cumsum(sizes + 1) - 1).tolist()))
+        self._keep("first", self.nodes, first)
+        for name, values in (("upto", upto), ("ids", ids), ("back", length)):
+            self._keep(name, self.edges, values)
         self.nodes += nodes
-        self.upto, self.ids, self.back, self.first = (np.concatenate((old, new.astype(old.dtype))) for old, new in (
-            (self.upto, upto), (self.ids, ids), (self.back, length), (self.first, first)))
+        self.edges += len(ids)
 
     def _matches(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Where each byte's word begins; and of all pieces found in words: start, length, id, log-chance."""
@@ -148,6 +176,8 @@ class Lattices:
 
     def draw(self, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words in order, and how many each word has."""
+        if self.nodes > REMEMBERED:
+            self.forget()
         self.add(set(words).difference(self.ends))
         node = np.fromiter(map(self.ends.__getitem__, words), np.int64, len(words))
         left, steps, drawn = np.arange(len(words)), np.zeros(len(words), np.int64), []
@@ -243,8 +273,6 @@ def sampled_pieces(spark: SparkSession, docs: DataFrame, model_path: str, seed:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
                 texts = part["text"].tolist()
-                if lattices.nodes > 4_000_000:
-                    lattices = Lattices(pieces)
                 ids = sample_pieces(lattices, texts, part["key"].to_numpy(np.int64).view(np.uint64))
                 yield pd.DataFrame({"doc_id": part["doc_id"].array, "piece_ids": ids, "n_pieces": [len(i) for i in ids],
                                     "lossless": [pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)]})
