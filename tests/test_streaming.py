@@ -3,8 +3,10 @@ restarts give the store of each file's latest release."""
 
 from __future__ import annotations
 
+import os
 import shutil
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from builders import T0, T1, trade_lines
 from portolan.operators.releases import current_rows
 from portolan.sources.tables import SCHEMAS
-from portolan.streaming import releases
+from portolan.streaming import releases, totals
 
 
 def land(spark, df, path):
@@ -62,8 +64,8 @@ def test_stream_monthly_totals_replace_contributions(spark, tmp_path):
                                 ("EXP_2026_000.csv", T0)]):
         land(spark, lines.where((F.col("source_file") == f) & (F.col("release_at") == t)), str(landing / f"{i}.parquet"))
     root = tmp_path / "work"
-    totals = releases.maintain_monthly_totals(spark, str(landing), str(root / "state"), str(root / "cp"), schema)
-    r = releases.latest_totals(spark, totals).first()
+    root_of_totals = totals.maintain_monthly_totals(spark, str(landing), str(root / "state"), str(root / "cp"), schema)
+    r = totals.latest_totals(spark, root_of_totals).first()
     assert (r["fob"], r["rows"], r["files"]) == (7.0, 2, 2)
 
 
@@ -81,5 +83,33 @@ def test_parts_of_a_release_add_up_and_repeats_do_not(spark, tmp_path, files_per
     work = [str(tmp_path / name) for name in ("store", "cp", "state", "cp2")]
     store = releases.ingest_releases(spark, str(landing), *work[:2], schema, files_per_batch)
     assert key(store.read()) == key(newest)
-    totals = releases.maintain_monthly_totals(spark, str(landing), *work[2:], schema, files_per_batch)
-    assert tuple(releases.latest_totals(spark, totals).select("fob", "rows", "files").first()) == (7.0, 3, 1)
+    root_of_totals = totals.maintain_monthly_totals(spark, str(landing), *work[2:], schema, files_per_batch)
+    assert tuple(totals.latest_totals(spark, root_of_totals).select("fob", "rows", "files").first()) == (7.0, 3, 1)
+
+
+def test_ranges_of_lines():
+    seen = totals.with_lines(totals.with_lines([], np.array([2, 3, 4, 9])), np.array([5, 7]))
+    assert seen == [[2, 5], [7, 7], [9, 9]]
+    assert totals.unseen(np.array([1, 2, 5, 6, 7, 8, 10]), seen).tolist() == [True, False, False, True, False, True, True]
+    assert totals.with_lines(seen, np.array([6, 8])) == [[2, 9]]
+
+
+def test_an_arrival_gives_out_only_its_change(spark, tmp_path):
+    """A new release changes the totals by its difference; an older or repeated one by nothing."""
+    lines = trade_lines(spark, [
+        dict(source_file="EXP_2025_000.csv", release_at=T0, month=1, fob=2.0),
+        dict(source_file="EXP_2026_000.csv", release_at=T0, month=1, fob=1.0),
+        dict(source_file="EXP_2026_000.csv", release_at=T1, month=1, fob=5.0),
+        dict(source_file="EXP_2026_000.csv", release_at=T1, month=2, fob=None),
+    ])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for n, (name, at) in enumerate([("EXP_2025_000.csv", T0), ("EXP_2026_000.csv", T0), ("EXP_2026_000.csv", T1), ("EXP_2026_000.csv", T0)]):
+        path = landing / f"{n}.parquet"
+        land(spark, lines.where((F.col("source_file") == name) & (F.col("release_at") == at)), str(path))
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    given = []
+    changes = totals.monthly_changes(releases.release_stream(spark, str(landing), lines.schema))
+    releases.drain(changes, lambda batch, n: given.append(sorted(map(tuple, batch.select("month", "fob", "rows", "files").collect()))),
+                   str(tmp_path / "cp"), "update")
+    assert given == [[(1, 2.0, 1, 1)], [(1, 1.0, 1, 1)], [(1, 4.0, 0, 0), (2, 0.0, 1, 1)], []]
