@@ -2,38 +2,40 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension -> (code column, name column) offered as filter choices.
-OPTION_DIMENSIONS = (
-    ("country", "country_code", "country_name"),
-    ("state", "state_code", "state_name"),
-    ("section", "section_code", "section_name"),
-    ("mode", "mode_code", "mode_name"),
-    ("factor", "factor_code", "factor_name"),
-    ("hs4", "hs4_code", "hs4_name"),
-)
+# Dimensions offered as filter choices whose code the records carry themselves.
+OWN_OPTIONS = {"country": "country_code", "state": "state_code", "mode": "mode_code"}
+# Those that come through the product.
+PRODUCT_OPTIONS = ("section", "factor", "hs4")
 
 SEARCH_LIMIT = 100
 LABEL_NAME_CHARS = 60
 
 
-def dimension_options(coded_exports: DataFrame, names: list[DataFrame]) -> DataFrame:
-    """Distinct years and distinct named codes per dimension. One scan yields
-    one (dimension, code) pair per record for the year and every dimension;
-    a map-side distinct collapses them before the shuffle, and names are
-    joined to the distinct codes only (a year is named by itself)."""
-    pairs = [F.struct(F.lit(d).alias("dimension"), F.col(c).alias("code")) for d, c, _ in OPTION_DIMENSIONS]
-    pairs.append(F.struct(F.lit("year").alias("dimension"), F.col("year").cast("string").alias("code")))
+def dimension_options(exports: DataFrame, products: DataFrame, names: DataFrame) -> DataFrame:
+    """Distinct years and distinct named codes per dimension.
+
+    One scan yields a (dimension, code) pair per record for the year, the
+    product and every code it carries; a map-side distinct collapses them before
+    the shuffle. Sections, factors and headings are read off the few distinct
+    products, with the last of their names. ``names`` (dimension, code, name)
+    names the other codes; a year is named by itself."""
+    pairs = {"year": F.col("year").cast("string"), "product": F.col("product_code")} | {d: F.col(c) for d, c in OWN_OPTIONS.items()}
+    codes = exports.select(F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), c.alias("code")) for d, c in pairs.items()])))
+    codes = codes.distinct().join(names, ["dimension", "code"], "left").join(
+        products.withColumnRenamed("product_code", "code").withColumn("dimension", F.lit("product")), ["dimension", "code"], "left")
+
+    def option(dimension: Column, code: Column, name: Column) -> Column:
+        return F.struct(dimension.alias("dimension"), code.alias("code"), name.alias("name"))
+
+    through = F.array(*[option(F.lit(d), F.col(f"{d}_code"), F.col(f"{d}_name")) for d in PRODUCT_OPTIONS])
+    own = F.array(option(F.col("dimension"), F.col("code"), F.when(F.col("dimension") == "year", F.col("code")).otherwise(F.col("name"))))
+    options = codes.select(F.inline(F.when(F.col("dimension") == "product", through).otherwise(own)))
     is_year = F.col("dimension") == "year"
-    codes = coded_exports.select(F.inline(F.array(*pairs))).where(F.col("code").isNotNull() | is_year).distinct()
-    lookup = reduce(DataFrame.unionByName, names)
-    named = codes.join(F.broadcast(lookup), ["dimension", "code"], "left")
-    out = named.select("dimension", "code", F.when(is_year, F.col("code")).otherwise(F.col("name")).alias("name"))
-    return out.where(is_year | F.col("name").isNotNull()).orderBy("dimension", "name", F.col("code").asc_nulls_last())
+    return options.where(is_year | (F.col("code").isNotNull() & F.col("name").isNotNull())).groupBy("dimension", "code").agg(
+        F.max("name").alias("name")).orderBy("dimension", "name", F.col("code").asc_nulls_last())
 
 
 def product_options(enriched: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ the facts are broadcast when their measured size is under Spark's
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,20 +133,24 @@ class Dimensions:
         return p.join(hs, "hs6_code", "left").join(f, "factor_code", "left")
 
     def names(self, dimension: str) -> DataFrame:
-        """(code, name) of a ranking dimension, one row per code. A heading or
-        section named differently on two HS6 rows takes the smaller name."""
-        if dimension in ("hs4", "section", "hs2"):
-            code, name = f"{dimension}_code", f"{dimension}_name"
-            return (self.hs.where(F.col(code).isNotNull()).groupBy(code)
-                    .agg(F.min(name).alias("name")).select(F.col(code).alias("code"), "name"))
+        """(code, name) of a ranking dimension, one row per code. Section,
+        heading and factor come through the product: (product_code, code,
+        name), one row per product, since a code may be named in several ways
+        and only traded products count."""
+        if dimension in ("hs4", "section", "hs2", "factor"):
+            return self.product_lookup.select("product_code", F.col(f"{dimension}_code").alias("code"),
+                                              F.col(f"{dimension}_name").alias("name"))
         attribute, code, name = {"country": ("country", "country_code", "country_name"),
                                  "state": ("state", "state_code", "state_name"),
                                  "mode": ("mode", "mode_code", "mode_name"),
-                                 "factor": ("factor", "factor_code", "factor_name"),
                                  "product": ("product", "product_code", "product_name"),
                                  "border": ("border", "border_code", "border_name")}[dimension]
         return getattr(self, attribute).select(F.col(code).alias("code"), F.col(name).alias("name"))
 
+    def all_names(self, dimensions: Iterable[str]) -> DataFrame:
+        """(dimension, code, name) of dimensions whose code the records carry."""
+        return reduce(DataFrame.unionByName, (self.names(d).select(F.lit(d).alias("dimension"), "code", "name") for d in dimensions))
+
     @cached_property
     def lookup_codes(self) -> DataFrame:
         """Codes reached through the product: HS levels and factor."""

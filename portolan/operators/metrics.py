@@ -18,16 +18,17 @@ def _zero_if_null(c: Column) -> Column:
     return F.coalesce(c, F.lit(0.0))
 
 
-def flow_kpis(records: DataFrame, flows: list[str]) -> DataFrame:
+def flow_kpis(records: DataFrame, flows: list[str], counted: str | None = None) -> DataFrame:
     """One row per requested flow, zeros when it has no rows. Import CIF sums
     the row-level CIF, so rows with a NULL part are skipped. One global
-    aggregate of per-flow sums, turned into one row per flow."""
+    aggregate of per-flow sums, turned into one row per flow. ``counted`` names
+    the column with the number of records that a row stands for, if not one."""
     def s(flow: str, c: str) -> Column:
         return _zero_if_null(F.sum(F.when(F.col("flow") == flow, F.col(c))))
     aggs = []
     for f in flows:
         aggs += [s(f, "fob").alias(f"{f}_fob"), s(f, "kg").alias(f"{f}_kg"),
-                 F.count_if(F.col("flow") == f).cast("long").alias(f"{f}_rows"),
+                 F.coalesce(F.sum(F.when(F.col("flow") == f, F.col(counted) if counted else F.lit(1))), F.lit(0)).cast("long").alias(f"{f}_rows"),
                  s(f, "quantity").alias(f"{f}_quantity"), s(f, "cif").alias(f"{f}_cif")]
     totals = records.where(F.col("flow").isin(flows)).agg(*aggs)
     rows = []
@@ -117,15 +118,16 @@ def month_index(year: Column, month: Column) -> Column:
 
 def trailing_window(current: DataFrame, records: DataFrame, months_back: int) -> DataFrame:
     """``records`` within the ``months_back`` calendar months ending at the
-    latest export period of ``current``, inclusive."""
+    latest export period of ``current``, inclusive. Both ends are compared
+    as YYYYMM, so month 0 lies before a year's January."""
     if months_back not in (1, 3, 6, 12):
         raise ValueError("months_back must be 1, 3, 6 or 12")
-    latest = latest_period(current).scalar()
-    last_year = F.floor(latest / 100)
-    end = month_index(last_year, latest % 100)
-    idx = month_index(F.col("year"), F.col("month"))
+    last = latest_period(current).scalar()
+    before = month_index(F.floor(last / 100), last % 100) - months_back
+    first = period(F.floor(before / 12), before % 12 + 1)
     # The plain year bound lets a scan skip files and partitions of other years.
-    return records.where(F.col("year").between(last_year - 1, last_year + 1) & (idx <= end) & (idx > end - months_back))
+    return records.where(F.col("year").between(F.floor(first / 100), F.floor(last / 100))
+                         & period(F.col("year"), F.col("month")).between(first, last))
 
 
 def trailing_totals(records: DataFrame) -> DataFrame:

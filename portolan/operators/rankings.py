@@ -46,34 +46,49 @@ def _decode(df: DataFrame, code: str, names: DataFrame, name: str) -> DataFrame:
     return df.join(names.select(F.col("code").alias(code), F.col("name").alias(name)), code, "left")
 
 
+def _per_heading(per_product: DataFrame, keys: Sequence[str], code: str, names: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Sums per product as sums per ``keys`` and ``code``, which comes through the product, with the last of the
+    names that the products decode to."""
+    lookup = names.select("product_code", F.col("code").alias(code), "name")
+    return per_product.join(lookup, "product_code", "left").groupBy(*keys, code).agg(
+        *[F.sum(c).alias(c) for c in sums], F.max("name").alias("name"))
+
+
 def top_by_dimension(records: DataFrame, dimension: str, n: int, names: DataFrame,
-                     flows: Sequence[str] = FLOWS) -> DataFrame:
+                     flows: Sequence[str] = FLOWS, counted: str | None = None) -> DataFrame:
     """The n codes of ``dimension`` with most FOB over ``flows``, one row per
     (code, flow) with records, with name, FOB, kg, rows and the code's total.
 
-    One aggregate per code carries the total and every flow's sums, so the
-    records are scanned and shuffled once; the n winners are taken from it
-    with a take-ordered and only then split back into one row per flow."""
+    One aggregate carries the total and every flow's sums, so the records are
+    scanned and shuffled once; the n winners are taken from it with a
+    take-ordered and only then split back into one row per flow. ``names`` of a
+    dimension that comes through the product have a row per product
+    (product_code, code, name): the records are then added up per product
+    first. ``counted`` names the column with the number of records that a row
+    stands for, if not one."""
     if dimension not in RANKING_DIMENSIONS:
         raise ValueError(f"unknown dimension {dimension!r}")
     code = RANKING_DIMENSIONS[dimension]
-    in_flows = F.col("flow").isin(*flows)
-
-    def flow_sums(flow: str) -> Column:
-        is_flow = F.col("flow") == flow
-        return F.struct(F.lit(flow).alias("flow"), F.sum(F.when(is_flow, F.col("fob"))).alias("fob"),
-                        F.sum(F.when(is_flow, F.col("kg"))).alias("kg"), F.count_if(is_flow).alias("rows"))
-
-    per_code = records.where(F.col(code).isNotNull()).groupBy(code).agg(
-        F.sum(F.when(in_flows, F.col("fob"))).alias("total_fob"),
-        F.array(*[flow_sums(f) for f in flows]).alias("by_flow"))
+    through_product = dimension in LOOKUP_DIMENSIONS and "product_code" in names.columns
+    key = "product_code" if through_product else code
+
+    sums = [F.sum(F.when(F.col("flow").isin(*flows), F.col("fob"))).alias("total_fob")]
+    for flow in flows:
+        def of_flow(value: Column) -> Column:
+            return F.sum(F.when(F.col("flow") == flow, value))
+        sums += [of_flow(F.col("fob")).alias(f"{flow}_fob"), of_flow(F.col("kg")).alias(f"{flow}_kg"),
+                 F.coalesce(of_flow(F.col(counted) if counted else F.lit(1)), F.lit(0)).cast("long").alias(f"{flow}_rows")]
+    per_code = records.where(F.col(key).isNotNull()).groupBy(key).agg(*sums)
+    if through_product:
+        per_code = _per_heading(per_code, [], code, names, [c for c in per_code.columns if c != key]).where(F.col(code).isNotNull())
     winners = per_code.orderBy(F.col("total_fob").desc_nulls_last(), F.col(code).asc_nulls_last()).limit(n)
-    per = winners.select(code, "total_fob", F.inline("by_flow")).where(F.col("rows") > 0)
-    out = _decode(per, code, names, "name")
-    return out.select(
-        F.col(code).alias("code"), F.coalesce(F.col("name"), F.col(code)).alias("name"),
-        "flow", "fob", "kg", "rows", "total_fob",
-    ).orderBy(F.col("total_fob").desc_nulls_last(), F.col("code").asc_nulls_last(), "flow")
+    by_flow = F.array(*[F.struct(F.lit(f).alias("flow"), *[F.col(f"{f}_{c}").alias(c) for c in ("fob", "kg", "rows")]) for f in flows])
+    if not through_product:
+        winners = _decode(winners, code, names, "name")
+    return winners.select(
+        F.col(code).alias("code"), F.coalesce(F.col("name"), F.col(code)).alias("name"), F.inline(by_flow), "total_fob",
+    ).where(F.col("rows") > 0).select("code", "name", "flow", "fob", "kg", "rows", "total_fob").orderBy(
+        F.col("total_fob").desc_nulls_last(), F.col("code").asc_nulls_last(), "flow")
 
 
 def top_municipalities(records: DataFrame, n: int, municipalities: DataFrame, states: DataFrame) -> DataFrame:
@@ -156,13 +171,15 @@ def border_top_products(records: DataFrame, n: int, borders: DataFrame, products
 
 
 def border_leading_heading(records: DataFrame, headings: DataFrame) -> DataFrame:
-    """Per (border post, flow) the HS4 heading with the most FOB."""
-    per = records.groupBy("border_code", "flow", "hs4_code").agg(F.sum("fob").alias("fob"))
+    """Per (border post, flow) the HS4 heading with the most FOB. ``headings``
+    has the heading and its name for each product; a NULL heading has no label."""
+    per_product = records.groupBy("border_code", "flow", "product_code").agg(F.sum("fob").alias("fob"))
+    per = _per_heading(per_product, ["border_code", "flow"], "hs4_code", headings, ["fob"])
     w = Window.partitionBy("border_code", "flow").orderBy(
         F.col("fob").desc_nulls_last(), F.col("hs4_code").asc_nulls_last())
-    best = _decode(per.withColumn("rn", F.row_number().over(w)).where("rn = 1"), "hs4_code", headings, "hs4_name")
-    return best.select("border_code", "flow", "hs4_code",
-                       F.coalesce(F.col("hs4_name"), F.col("hs4_code")).alias("hs4_label"), "fob")
+    best = per.withColumn("rn", F.row_number().over(w)).where("rn = 1")
+    label = F.when(F.col("hs4_code").isNotNull(), F.coalesce("name", "hs4_code"))
+    return best.select("border_code", "flow", "hs4_code", label.alias("hs4_label"), "fob")
 
 
 def border_comparison(records: DataFrame, border_dim: DataFrame) -> DataFrame:
@@ -175,16 +192,10 @@ def border_comparison(records: DataFrame, border_dim: DataFrame) -> DataFrame:
     ).orderBy(F.col("border_code").asc_nulls_last(), "flow")
 
 
-def factor_composition(records: DataFrame, factors: DataFrame) -> DataFrame:
-    """Top ten aggregate factors by FOB over flows, merged by name, with each
-    name's share of their combined FOB."""
-    per = (records.where(F.col("factor_code").isNotNull())
-           .groupBy("factor_code", "flow").agg(F.sum("fob").alias("fob")))
-    winners = top_codes(per, "factor_code", 10)
-    top = _decode(per.join(F.broadcast(winners), "factor_code"), "factor_code", factors, "factor_name")
-    by_name = top.groupBy(F.coalesce(F.col("factor_name"), F.col("factor_code")).alias("name")).agg(
-        F.sum("fob").alias("fob"))
-    # At most ten rows: a window over all of them is a bounded single task.
+def factor_composition(top_factors: DataFrame) -> DataFrame:
+    """The ranking of aggregate factors merged by name, with each name's share of their combined FOB."""
+    by_name = top_factors.groupBy("name").agg(F.sum("fob").alias("fob"))
+    # As many rows as the ranking at most: a window over all of them is a bounded single task.
     return by_name.withColumn("share", F.try_divide(F.col("fob"), F.sum("fob").over(Window.partitionBy())))
 
 

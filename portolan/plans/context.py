@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from portolan.operators.dimensions import Dimensions
 from portolan.operators.enrich import enrich_municipal, enrich_product
 from portolan.operators.releases import current_rows
+from portolan.sources.store import ReleaseStore
 from portolan.sources.tables import TradeTables
 
+#: What the release stores of both grains are partitioned by.
+STORE_KEYS = ("flow", "year")
+
 
 @dataclass
 class TradeData:
-    """One data folder, read lazily."""
+    """One data folder, read lazily. Current product-grain rows come from the
+    release store at ``store`` if there is one, else from all releases."""
 
     spark: SparkSession
     folder: str
+    store: str | None = None
 
     @cached_property
     def tables(self) -> TradeTables:
@@ -32,7 +38,10 @@ class TradeData:
     @cached_property
     def current(self) -> DataFrame:
         """Current product-grain rows (each file's latest release)."""
-        return current_rows(self.tables.trade_lines())
+        lines = self.tables.trade_lines()
+        if self.store:
+            return ReleaseStore(self.spark, self.store, STORE_KEYS, lines.schema).read()
+        return current_rows(lines)
 
     @cached_property
     def current_municipal(self) -> DataFrame:

@@ -2,18 +2,23 @@
 
 Each job takes ``(spark, folder)`` plus the question's parameters and returns a
 lazy DataFrame over the folder's current rows. Defaults are the dashboard's.
+Most take the page's whole filter state as ``filters``, which replaces the
+shorter parameters, and read the records from the release store at ``store``
+where one is given, so that flows and years prune what is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.operators import catalog, metrics, rankings, reports
+from portolan.operators import breakdown, catalog, metrics, rankings, relationships, reports
 from portolan.operators.enrich import ENRICHED_MUNICIPAL_COLUMNS, ENRICHED_PRODUCT_COLUMNS
 from portolan.operators.enrich import enrich_product as enrich_product_records
+from portolan.operators.enrich import with_cif
 from portolan.operators.filters import (
     FLOWS, Filters, filter_municipal_grain, filter_product_grain, selected_flows)
 from portolan.plans.context import TradeData
@@ -83,43 +88,46 @@ def filter_municipality_grain(spark: SparkSession, folder: str,
 
 # --- headline figures and series -------------------------------------------------
 
-def _selected(data: TradeData, flows: Sequence[str], years: Sequence[int]) -> DataFrame:
-    return filter_product_grain(data.current, Filters(flows=tuple(flows), years=tuple(years)))
+def _selected(data: TradeData, flows: Sequence[str] = BOTH, years: Sequence[int] = (), border_codes: Sequence[str] = (),
+              filters: Filters | None = None) -> tuple[DataFrame, Filters]:
+    """The records that ``filters`` select, or else the single lists."""
+    f = filters or Filters(flows=tuple(flows), years=tuple(years), border_codes=tuple(border_codes))
+    records = data.coded if f.needs_lookup() else data.current
+    return filter_product_grain(records, f).select(*data.current.columns), f
 
 
-def flow_kpis(spark: SparkSession, folder: str, flows: Sequence[str] = BOTH,
-              years: Sequence[int] = ()) -> DataFrame:
+def flow_kpis(spark: SparkSession, folder: str, flows: Sequence[str] = BOTH, years: Sequence[int] = (),
+              filters: Filters | None = None, store: str | None = None) -> DataFrame:
     """Per requested flow: FOB, kg, rows, quantity, average price, CIF."""
-    data = TradeData(spark, folder)
-    recs = _selected(data, flows, years).withColumn(
-        "cif", F.when(F.col("flow") == "imp", F.col("fob") + F.col("freight") + F.col("insurance")))
-    return metrics.flow_kpis(recs, selected_flows(flows))
+    recs, f = _selected(TradeData(spark, folder, store), flows, years, filters=filters)
+    return metrics.flow_kpis(with_cif(recs), f.flow_list)
 
 
-def balance_totals(spark: SparkSession, folder: str, flows: Sequence[str] = BOTH,
-                   years: Sequence[int] = ()) -> DataFrame:
+def balance_totals(spark: SparkSession, folder: str, flows: Sequence[str] = BOTH, years: Sequence[int] = (),
+                   filters: Filters | None = None, store: str | None = None) -> DataFrame:
     """Export and import FOB, balance, turnover and position, one row."""
-    data = TradeData(spark, folder)
-    return metrics.balance_totals(_selected(data, flows, years), selected_flows(flows))
+    recs, f = _selected(TradeData(spark, folder, store), flows, years, filters=filters)
+    return metrics.balance_totals(recs, f.flow_list)
 
 
-def monthly_series(spark: SparkSession, folder: str, flows: Sequence[str] = BOTH) -> DataFrame:
+def monthly_series(spark: SparkSession, folder: str, flows: Sequence[str] = BOTH,
+                   filters: Filters | None = None, store: str | None = None) -> DataFrame:
     """FOB and kg per flow and month of the selected records."""
-    return metrics.monthly_series(_selected(TradeData(spark, folder), flows, ()))
+    return metrics.monthly_series(_selected(TradeData(spark, folder, store), flows, filters=filters)[0])
 
 
-def trade_balance(spark: SparkSession, folder: str, country_codes: Sequence[str] = (),
-                  flows: Sequence[str] = BOTH) -> DataFrame:
+def trade_balance(spark: SparkSession, folder: str, country_codes: Sequence[str] = (), flows: Sequence[str] = BOTH,
+                  filters: Filters | None = None, store: str | None = None) -> DataFrame:
     """Monthly exports, imports and balance, always over both flows: a
-    balance needs both, so the ``flows`` a page has selected are ignored."""
-    f = Filters(flows=BOTH, country_codes=tuple(country_codes))
-    return metrics.trade_balance(filter_product_grain(TradeData(spark, folder).current, f))
+    balance needs both, so the flows a page has selected are ignored."""
+    f = replace(filters or Filters(country_codes=tuple(country_codes)), flows=BOTH)
+    return metrics.trade_balance(_selected(TradeData(spark, folder, store), filters=f)[0])
 
 
-def yoy_like_for_like(spark: SparkSession, folder: str,
-                      years: Sequence[int] = (2025, 2026)) -> DataFrame:
+def yoy_like_for_like(spark: SparkSession, folder: str, years: Sequence[int] = (2025, 2026),
+                      filters: Filters | None = None, store: str | None = None) -> DataFrame:
     """Per flow, FOB change between two years over their shared months."""
-    return metrics.yoy_like_for_like(_selected(TradeData(spark, folder), BOTH, years))
+    return metrics.yoy_like_for_like(_selected(TradeData(spark, folder, store), BOTH, years, filters=filters)[0])
 
 
 def latest_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,12 +159,11 @@ def mode_share_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- rankings and border posts ----------------------------------------------------
 
-def top_by_dimension(spark: SparkSession, folder: str, dimension: str = "country", n: int = 10,
-                     flows: Sequence[str] = BOTH) -> DataFrame:
-    """The n codes of a dimension with most FOB over the selected flows."""
-    data = TradeData(spark, folder)
-    records = data.coded if dimension in rankings.LOOKUP_DIMENSIONS else data.current
-    recs = filter_product_grain(records, Filters(flows=tuple(flows)))
+def top_by_dimension(spark: SparkSession, folder: str, dimension: str = "country", n: int = 10, flows: Sequence[str] = BOTH,
+                     filters: Filters | None = None, store: str | None = None) -> DataFrame:
+    """The n codes of a dimension with most FOB over the selected records."""
+    data = TradeData(spark, folder, store)
+    recs, _ = _selected(data, flows, filters=filters)
     return rankings.top_by_dimension(recs, dimension, n, data.dims.names(dimension))
 
 
@@ -173,54 +180,56 @@ def top_municipalities(spark: SparkSession, folder: str, n: int = 15, flows: Seq
     return rankings.top_municipalities(recs, n, municipalities, data.dims.names("state"))
 
 
-def top_operations(spark: SparkSession, folder: str, limit: int = 500,
-                   flows: Sequence[str] = BOTH) -> DataFrame:
+def top_operations(spark: SparkSession, folder: str, limit: int = 500, flows: Sequence[str] = BOTH,
+                   filters: Filters | None = None, store: str | None = None) -> DataFrame:
     """The largest decoded records by FOB."""
-    data = TradeData(spark, folder)
-    recs = filter_product_grain(data.current, Filters(flows=tuple(flows)))
+    data = TradeData(spark, folder, store)
+    recs, _ = _selected(data, flows, filters=filters)
     return rankings.top_operations(recs, limit, lambda rows: enrich_product_records(rows, data.dims))
 
 
-def truckloads(spark: SparkSession, folder: str, n: int = 200, flows: Sequence[str] = BOTH) -> DataFrame:
+def truckloads(spark: SparkSession, folder: str, n: int = 200, flows: Sequence[str] = BOTH,
+               filters: Filters | None = None, store: str | None = None) -> DataFrame:
     """Tonnes and 15-tonne truckloads per flow and product, top n."""
-    data = TradeData(spark, folder)
-    recs = filter_product_grain(data.current, Filters(flows=tuple(flows)))
+    data = TradeData(spark, folder, store)
+    recs, _ = _selected(data, flows, filters=filters)
     return rankings.truckloads(recs, n, data.dims.names("product"))
 
 
-def _border_records(records: DataFrame, border_codes: Sequence[str], flows: Sequence[str] = BOTH) -> DataFrame:
-    return filter_product_grain(records, Filters(flows=tuple(flows), border_codes=tuple(border_codes)))
-
-
-def border_leading_heading(spark: SparkSession, folder: str, border_codes: Sequence[str] = ()) -> DataFrame:
+def border_leading_heading(spark: SparkSession, folder: str, border_codes: Sequence[str] = (),
+                           filters: Filters | None = None, store: str | None = None) -> DataFrame:
     """Per border post and flow, the HS4 heading with most FOB (both flows)."""
-    data = TradeData(spark, folder)
-    return rankings.border_leading_heading(_border_records(data.coded, border_codes), data.dims.names("hs4"))
+    data = TradeData(spark, folder, store)
+    f = replace(filters or Filters(border_codes=tuple(border_codes)), flows=BOTH)
+    return rankings.border_leading_heading(_selected(data, filters=f)[0], data.dims.names("hs4"))
 
 
-def border_top_products(spark: SparkSession, folder: str, n: int = 10,
-                        flows: Sequence[str] = BOTH) -> DataFrame:
+def border_top_products(spark: SparkSession, folder: str, n: int = 10, flows: Sequence[str] = BOTH,
+                        filters: Filters | None = None, store: str | None = None) -> DataFrame:
     """Per border post and flow, the n products with most kg."""
-    data = TradeData(spark, folder)
-    return rankings.border_top_products(_border_records(data.current, (), flows), n,
-                                        data.dims.names("border"), data.dims.names("product"))
+    data = TradeData(spark, folder, store)
+    recs, _ = _selected(data, flows, filters=filters)
+    return rankings.border_top_products(recs, n, data.dims.names("border"), data.dims.names("product"))
 
 
-def border_comparison(spark: SparkSession, folder: str, border_codes: Sequence[str] = ()) -> DataFrame:
+def border_comparison(spark: SparkSession, folder: str, border_codes: Sequence[str] = (),
+                      filters: Filters | None = None, store: str | None = None) -> DataFrame:
     """FOB, kg and rows per border post and flow, both flows."""
-    data = TradeData(spark, folder)
-    return rankings.border_comparison(_border_records(data.current, border_codes), data.dims.border)
+    data = TradeData(spark, folder, store)
+    f = replace(filters or Filters(border_codes=tuple(border_codes)), flows=BOTH)
+    return rankings.border_comparison(_selected(data, filters=f)[0], data.dims.border)
 
 
-def factor_composition(spark: SparkSession, folder: str, flows: Sequence[str] = BOTH) -> DataFrame:
+def factor_composition(spark: SparkSession, folder: str, flows: Sequence[str] = BOTH,
+                       filters: Filters | None = None, store: str | None = None) -> DataFrame:
     """Share of each of the top ten aggregate factors in their combined FOB."""
-    data = TradeData(spark, folder)
-    return rankings.factor_composition(_border_records(data.coded, (), flows), data.dims.names("factor"))
+    return rankings.factor_composition(top_by_dimension(spark, folder, "factor", 10, flows, filters, store))
 
 
 def _recent_border_products(spark: SparkSession, folder: str, months_back: int, border_codes: Sequence[str]) -> DataFrame:
     data = TradeData(spark, folder)
-    recent = _border_records(metrics.trailing_window(data.current, data.current, months_back), border_codes)
+    recent = filter_product_grain(metrics.trailing_window(data.current, data.current, months_back),
+                                  Filters(border_codes=tuple(border_codes)))
     return rankings.border_top_products(recent, 10, data.dims.names("border"), data.dims.names("product"))
 
 
@@ -241,9 +250,37 @@ def border_options(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_options(spark: SparkSession, folder: str) -> DataFrame:
     """Years and named codes found in export records."""
     data = TradeData(spark, folder)
-    names = [data.dims.names(d).select(F.lit(d).alias("dimension"), "code", "name")
-             for d, _, _ in catalog.OPTION_DIMENSIONS]
-    return catalog.dimension_options(data.coded.where(F.col("flow") == "exp"), names)
+    return catalog.dimension_options(data.current.where(F.col("flow") == "exp"), data.dims.product_lookup,
+                                     data.dims.all_names(catalog.OWN_OPTIONS))
+
+
+def selection_profile(spark: SparkSession, folder: str, filters: Filters | None = None, store: str | None = None) -> DataFrame:
+    """The selected trade broken down by every dimension at once, with each code's share of its flow."""
+    data = TradeData(spark, folder, store)
+    recs, _ = _selected(data, filters=filters or Filters(years=(2026,), mode_codes=("07",)))
+    dimensions = tuple(rankings.RANKING_DIMENSIONS)
+    own = [d for d in dimensions if d not in rankings.LOOKUP_DIMENSIONS]
+    return breakdown.selection_profile(recs, data.dims.product_lookup, data.dims.all_names(own), dimensions)
+
+
+# --- changes between years ----------------------------------------------------------
+
+def growth_contributions(spark: SparkSession, folder: str, year_from: int = 2025, year_to: int = 2026,
+                         store: str | None = None) -> DataFrame:
+    """What every partner, state, section, heading and border post added to its flow's yearly change."""
+    data = TradeData(spark, folder, store)
+    return breakdown.growth_contributions(data.current, data.dims.product_lookup, year_from, year_to)
+
+
+def trade_spells(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Every unbroken run of months in which a product was traded with a partner."""
+    return relationships.trade_spells(TradeData(spark, folder, store).current)
+
+
+def border_diversion(spark: SparkSession, folder: str, year_from: int = 2025, year_to: int = 2026,
+                     store: str | None = None) -> DataFrame:
+    """Freight that moved from one border post to another between two years."""
+    return relationships.border_diversion(TradeData(spark, folder, store).current, year_from, year_to)
 
 
 def product_options(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from portolan.operators import audits, reconcile
 from portolan.plans.context import TradeData
+from portolan.plans.stores import refresh_release_store
 from portolan.session import local_session, work_folder
 
 DEFAULT_YEARS = (2025, 2026)
@@ -58,6 +59,29 @@ def validate_load(spark: SparkSession, folder: str, report_path: str,
     return bool(reconcile_verdict(spark, folder, years, report_path).first()["passed"])
 
 
+#: Relative difference allowed between official and computed figures of municipality-grain files.
+MUNICIPAL_TOLERANCES = {"row_count": 1e-9, "kg": 1e-9, "fob": 1e-9}
+
+
+def municipality_reconciliation(spark: SparkSession, folder: str, years: Sequence[int] = DEFAULT_YEARS,
+                                tolerances: dict[str, float] | None = None, report_path: str | None = None) -> DataFrame:
+    """Check every municipality-grain file against the control totals, each
+    metric with its own tolerance. The check report is written and read back;
+    ``validate_municipal`` gives its verdict."""
+    data = TradeData(spark, folder)
+    official = reconcile.official_totals(reconcile.control_figures(data.tables.control_totals()))
+    checks = reconcile.reconcile_municipal(official, data.current_municipal, list(years), MUNICIPAL_TOLERANCES | (tolerances or {}))
+    target = report_path or f"{work_folder(spark, 'municipal-reconciliation')}/report"
+    checks.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(checks.schema).parquet(target)
+
+
+def validate_municipal(spark: SparkSession, folder: str, report_path: str, years: Sequence[int] = DEFAULT_YEARS) -> bool:
+    """Write the report of the municipality-grain files to ``report_path`` and return whether every check passed."""
+    checks = municipality_reconciliation(spark, folder, years, report_path=report_path)
+    return bool(reconcile.reconcile_verdict(checks).first()["passed"])
+
+
 def release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Per revised file and month: previous against latest release."""
     return audits.release_revision_diff(TradeData(spark, folder).tables.trade_lines())
@@ -92,22 +116,20 @@ def orphan_code_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_records(current: DataFrame, out: str) -> DataFrame:
-    """Write every current record to ``out`` in one pass, partitioned by
-    outcome: ``outcome=store`` holds the passing records and
-    ``outcome=quarantine`` the failing ones with the first rule they broke.
-    Returns the written table."""
+    """Put the current records that pass every rule into the release store
+    ``out/store`` and the others, with the first rule they break, into the table
+    ``out/quarantine``. Returns the quarantine."""
     tagged = current.withColumn("reason", audits.first_failed_rule(current))
-    tagged = tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "store").otherwise("quarantine"))
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return current.sparkSession.read.schema(tagged.schema).parquet(out)
+    refresh_release_store(tagged.where(F.col("reason").isNull()).drop("reason"), f"{out}/store")
+    tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return current.sparkSession.read.schema(tagged.schema).parquet(f"{out}/quarantine")
 
 
 def row_validation_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Validate every current record; failures are kept apart with the first
     rule they break. Returns the quarantined (source_file, line_no, reason)."""
     target = out or work_folder(spark, "validated")
-    written = quarantine_records(TradeData(spark, folder).current, target)
-    return written.where(F.col("outcome") == "quarantine").select("source_file", "line_no", "reason")
+    return quarantine_records(TradeData(spark, folder).current, target).select("source_file", "line_no", "reason")
 
 
 def grain_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +139,8 @@ def grain_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> int:
-    """``python -m portolan.plans.quality FOLDER REPORT``: validate a load
-    against its control totals; exit status 1 when it does not pass."""
+    """``python -m portolan.plans.quality FOLDER REPORT``: validate a load of
+    both grains against its control totals; exit status 1 when it does not pass."""
     args = argv if argv is not None else sys.argv[1:]
     if len(args) != 2:
         print("usage: python -m portolan.plans.quality FOLDER REPORT_PATH", file=sys.stderr)

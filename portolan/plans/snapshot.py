@@ -40,8 +40,9 @@ def snapshot_tables(data: TradeData, filters: Filters) -> dict[str, DataFrame]:
         "trade_balance": metrics.trade_balance(both),
         "top_countries": rankings.top_by_dimension(selected, "country", 15, dims.names("country")),
         "top_products": rankings.top_by_dimension(selected, "product", 10, dims.names("product")),
-        "top_headings": rankings.top_by_dimension(coded, "hs4", 10, dims.names("hs4")),
-        "factor_composition": rankings.factor_composition(coded, dims.names("factor")),
+        "top_headings": rankings.top_by_dimension(selected, "hs4", 10, dims.names("hs4")),
+        "factor_composition": rankings.factor_composition(
+            rankings.top_by_dimension(selected, "factor", 10, dims.names("factor"))),
         "border_comparison": rankings.border_comparison(both, dims.border),
         "border_top_products": rankings.border_top_products(selected, 10, dims.names("border"),
                                                             dims.names("product")),

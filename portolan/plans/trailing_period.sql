@@ -5,7 +5,8 @@ WITH cur AS (
     USING (source_file, release_at)
 )
 , l AS (SELECT max(year * 100 + month) AS p FROM cur WHERE flow = 'exp'),
-b AS (SELECT (p // 100) * 12 + p % 100 AS e FROM l)
+t AS (SELECT p, (p // 100) * 12 + p % 100 - 3 AS t FROM l),
+b AS (SELECT p AS last_period, (t // 12) * 100 + t % 12 + 1 AS first_period FROM t)
 SELECT flow, year, month, count(*) AS rows, sum(fob) AS fob
-FROM cur, b WHERE year * 12 + month <= e AND year * 12 + month > e - 3
+FROM cur, b WHERE year * 100 + month BETWEEN first_period AND last_period
 GROUP BY flow, year, month

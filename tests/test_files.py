@@ -91,3 +91,11 @@ def test_source_changes(spark):
 def test_header_reader(spark, tmp_path):
     write(tmp_path / "h.csv", '"year";month\n1;2\n')
     assert csv_files.header_of(spark, str(tmp_path / "h.csv")) == ("year", "month")
+
+
+def test_export_tells_empty_text_from_null(spark, tmp_path):
+    """Made-up names: an empty one, spaces at the ends, quotes and a line break come back as they were."""
+    from portolan.plans.files import export_table
+    table = spark.createDataFrame([("1", ""), ("2", " a "), ("3", 'x "y", z\nw')], "code string, name string")
+    back = export_table(table, str(tmp_path / "out"), ["code", "name"])
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.collect()))

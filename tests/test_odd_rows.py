@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same, data_root
-from portolan.plans import dashboard, dimensions, economics, files, quality, stores
+from portolan.plans import dashboard, dimensions, economics, files, quality, stores, summary
 from portolan.plans.context import TradeData
 from portolan.plans.reference_sql import available, sql
 
@@ -26,15 +26,11 @@ def test_runs_on_odd_rows(spark, job):
     assert rows and len(set(map(str, rows))) == len(rows)  # results have no repeated rows, though the tables do
 
 
-# Jobs whose statement does not hold on these rows by design: a heading or
-# option code that is NULL or named two ways gets no single name from the
-# jobs, while the plain statement picks one.
-NAME_CONFLICTS = {"border_leading_heading", "dimension_options"}
-MODULES = (dashboard, dimensions, economics, files, quality, stores)
+MODULES = (dashboard, dimensions, economics, files, quality, stores, summary)
 
 
 @pytest.mark.skipif(not ODD.exists(), reason="no odd-rows copy of the tables")
-@pytest.mark.parametrize("name", [n for n in available() if n not in NAME_CONFLICTS])
+@pytest.mark.parametrize("name", available())
 def test_matches_sql_on_odd_rows(spark, name):
     job = next(getattr(m, name) for m in MODULES if hasattr(m, name))
     assert_same(job(spark, str(ODD)), str(ODD), sql(name))

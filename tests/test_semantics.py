@@ -237,3 +237,28 @@ def test_fractional_and_blank_control_figures(spark):
     official = reconcile.official_totals(reconcile.control_figures(raw)).first()
     assert (official["o_row_count"], official["o_kg"], official["o_fob"], official["o_quantity"]) == (10.9, None, 5.0, None)
     assert reconcile.scan_control_totals(raw).first()["row_count"] == 10
+
+
+def test_blank_in_quotes_is_no_figure(spark):
+    raw = spark.createDataFrame([("EXP_2026_000.csv", 2, '" 7 "', '" "', ' "5.5" ', None)],
+                                "file_name string, line_no long, row_count string, kg string, fob string, quantity string")
+    found = reconcile.scan_control_totals(raw).first()
+    assert (found["row_count"], found["kg"], found["fob"], found["quantity"]) == (7, None, 5.5, None)
+
+
+def test_trailing_window_compares_periods(spark):
+    """Month 0 of a year lies between the December before and January."""
+    lines = trade_lines(spark, [dict(year=2025, month=m) for m in (9, 10, 12)] + [dict(year=2026, month=0, flow="imp")])
+    assert rows(metrics.trailing_window(lines, lines, 3), "year", "month") == [(2025, 10), (2025, 12)]
+    later = lines.unionByName(trade_lines(spark, [dict(year=2026, month=2)]))
+    assert rows(metrics.trailing_window(later, later, 3), "year", "month") == [(2025, 12), (2026, 0), (2026, 2)]
+
+
+def test_a_heading_takes_the_last_of_its_traded_names(spark):
+    lines = trade_lines(spark, [dict(product_code="P1", fob=1.0), dict(product_code="P2", fob=2.0, flow="imp")])
+    names = spark.createDataFrame([("P1", "0101", "Alpha"), ("P2", "0101", "Beta"), ("P3", "0101", "Zeta"), ("P4", None, "Lost")],
+                                  "product_code string, code string, name string")
+    assert rows(rankings.top_by_dimension(lines, "hs4", 5, names), "code", "name", "flow", "total_fob") == [
+        ("0101", "Beta", "exp", 3.0), ("0101", "Beta", "imp", 3.0)]
+    headings = rankings.border_leading_heading(lines.where("flow = 'exp'"), names)
+    assert rows(headings, "hs4_code", "hs4_label", "fob") == [("0101", "Alpha", 1.0)]
