@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from portolan.llm.conversations import batches_of, rows_of, turns_in_order
+from portolan.arrow_rows import batches_of, rows_of
+from portolan.llm.conversations import turns_in_order
 
 RESULT = ("gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, "
           "repaired array<struct<role: string, text: string>>")

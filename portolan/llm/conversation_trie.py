@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from portolan.llm.conversations import batches_of, rows_of, turns_in_order
+from portolan.arrow_rows import batches_of, rows_of
+from portolan.llm.conversations import turns_in_order
 from portolan.llm.shared import checkpointed
 
 ROOT = bytes(16)

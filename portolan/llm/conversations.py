@@ -6,16 +6,9 @@ task one after the other, so a task holds one conversation at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import islice
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of an Arrow batch that goes back to Spark.
-BATCH_ROWS = 2000
-
 
 def turns_in_order(turns: DataFrame, conversations: DataFrame | None, **values: Column) -> DataFrame:
     """conv_id, ``said`` and ``values`` of all turns, those of a conversation together and by turn, nulls first.
@@ -29,14 +22,3 @@ def turns_in_order(turns: DataFrame, conversations: DataFrame | None, **values:
     if conversations is not None:
         rows = rows.unionByName(conversations.select("conv_id", F.lit(False).alias("said")).distinct(), allowMissingColumns=True)
     return rows.repartition("conv_id").sortWithinPartitions("conv_id", "said", *values)
-
-
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows = iter(rows)
-    while part := list(islice(rows, BATCH_ROWS)):
-        yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*part), schema)], schema=schema)

@@ -8,12 +8,12 @@ the trained model folds into one small table of scores per letter group.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ BLOCK = 1 << 18
 #: The training sample: rows a language gives on average at most, and languages learned at most (the most frequent).
 ROWS_PER_LANGUAGE, LANGUAGES = 1_500, 200
 UNKNOWN = "und"
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_NO_LETTERS = regex.compile(r"\P{L}+")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from llm_texts import prose
+from portolan.llm.language_id import letter_groups
 from portolan.llm import lm_scoring, queries
 from portolan.llm.url_filters import url_verdicts
 
@@ -110,3 +111,7 @@ def test_deep_branches_have_their_own_verdicts(spark):
     found = url_verdicts(spark.createDataFrame(urls, "page_id long, url string"), []).collect()
     assert {(r.page_id % 2, r.template, r.verdict) for r in found} == {
         (0, "/shop/en/news/2024/*", "allow"), (1, "/shop/en/casino/2024/*", "block")}
+
+
+def test_signs_are_no_letters():
+    assert list(letter_groups("½ ² 12 _ !")) == [] and list(letter_groups("½ é"))
