@@ -126,7 +126,7 @@ def orphan_code_audit(current: DataFrame, known: DataFrame) -> DataFrame:
     codes = current.select(F.inline(pairs)).where(F.col("code").isNotNull())
     per = codes.groupBy("dimension", "code").agg(
         F.count(F.lit(1)).cast("long").alias("rows"), F.sum("fob").alias("fob"))
-    return per.join(F.broadcast(known), ["dimension", "code"], "left_anti")
+    return per.join(known, ["dimension", "code"], "left_anti")
 
 
 # Validation rules in the order they are checked.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from portolan.operators import metrics, rankings, reports
 from portolan.operators.enrich import enrich_product, with_cif
-from portolan.operators.filters import Filters, filter_product_grain
+from portolan.operators.filters import FLOWS, Filters, filter_municipal_grain, filter_product_grain
 from portolan.plans import dimensions as dimension_jobs
 from portolan.plans import quality, stores
 from portolan.plans.context import TradeData
@@ -21,16 +21,20 @@ from portolan.sources import landing
 
 
 def snapshot_tables(data: TradeData, filters: Filters) -> dict[str, DataFrame]:
-    """Every dashboard table for ``filters``. The filtered records are
+    """Every dashboard table for ``filters``. The filtered records of both flows are
     checkpointed once to the shared checkpoint folder, so each table reads
     that small cut instead of re-running the scan and the release
     selection; a lost executor costs no recomputation of the lineage."""
-    needs_lookup = filters.needs_lookup()
-    base = data.coded if needs_lookup else data.current
-    selected = filter_product_grain(base, filters).checkpoint(eager=True)
-    both = filter_product_grain(base, replace(filters, flows=("exp", "imp"))).checkpoint(eager=True)
+    base = data.coded if filters.needs_lookup() else data.current
+    columns = data.current.columns
+    both = filter_product_grain(base, replace(filters, flows=FLOWS)).select(*columns).checkpoint(eager=True)
+    selected = both.where(F.col("flow").isin(filters.flow_list))
+    # Recent border figures follow every filter but the period.
+    any_time = replace(filters, flows=FLOWS, years=(), months=(), ym_start=None, ym_end=None)
+    recent = filter_product_grain(metrics.trailing_window(data.current, base, 12), any_time)
+    municipal = filter_municipal_grain(data.current_municipal, filters)
     dims = data.dims
-    coded = selected if needs_lookup else selected.join(dims.lookup_codes, "product_code", "left")
+    municipalities = dims.municipality.select(F.col("municipality_code").alias("code"), F.col("municipality_name").alias("name"))
     kpi_input = with_cif(selected)
     return {
         "flow_kpis": metrics.flow_kpis(kpi_input, filters.flow_list),
@@ -41,6 +45,11 @@ def snapshot_tables(data: TradeData, filters: Filters) -> dict[str, DataFrame]:
         "top_countries": rankings.top_by_dimension(selected, "country", 15, dims.names("country")),
         "top_products": rankings.top_by_dimension(selected, "product", 10, dims.names("product")),
         "top_headings": rankings.top_by_dimension(selected, "hs4", 10, dims.names("hs4")),
+        "top_sections": rankings.top_by_dimension(selected, "section", 10, dims.names("section")),
+        "top_states": rankings.top_by_dimension(selected, "state", 10, dims.names("state")),
+        "top_municipalities": rankings.top_municipalities(municipal, 15, municipalities, dims.names("state")),
+        "border_period_summary": rankings.border_period_summary(
+            rankings.border_top_products(recent, 10, dims.names("border"), dims.names("product"))),
         "factor_composition": rankings.factor_composition(
             rankings.top_by_dimension(selected, "factor", 10, dims.names("factor"))),
         "border_comparison": rankings.border_comparison(both, dims.border),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import warnings
+import logging
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,11 +63,12 @@ def test_empty_list_is_no_filter_and_null_never_matches(spark):
     assert filter_product_grain(lines, Filters(country_codes=("001",))).count() == 1
 
 
-def test_municipal_grain_ignores_and_warns(spark):
+def test_municipal_grain_ignores_and_warns(spark, caplog):
     lines = municipal_lines(spark, [dict(hs4_code="0101"), dict(hs4_code="0202")])
-    with warnings.catch_warnings(record=True):
+    with caplog.at_level(logging.WARNING):
         kept = filter_municipal_grain(lines, Filters(hs4_codes=("0101",), border_codes=("x",)))
     assert kept.count() == 2
+    assert [f"filter {name} does" in text for name, text in zip(("hs4_codes", "border_codes"), caplog.messages)] == [True, True]
     assert Filters(hs4_codes=("0101",), border_codes=("x",)).ignored_at_municipal_grain() == ["hs4_codes", "border_codes"]
 
 

@@ -9,7 +9,8 @@ from portolan.plans import snapshot
 def test_snapshot_writes_every_table(spark, sf0001, tmp_path):
     index = {r["table"]: r for r in snapshot.dashboard_snapshot(spark, sf0001, Filters(years=(2025,)),
                                                                 str(tmp_path / "snap")).collect()}
-    assert {"flow_kpis", "trade_balance", "top_countries", "top_operations", "truckloads"} <= set(index)
+    assert {"flow_kpis", "trade_balance", "top_countries", "top_operations", "truckloads", "top_sections", "top_states",
+            "top_municipalities", "border_period_summary"} <= set(index)
     assert index["flow_kpis"]["rows"] == 2
     assert spark.read.parquet(index["top_countries"]["path"]).count() == index["top_countries"]["rows"]
 
@@ -19,6 +20,7 @@ def test_monthly_refresh_ends_with_a_verdict(spark, sf0001, tmp_path):
     names = [s["step"] for s in steps]
     assert names == ["check_files", "trade_store", "municipal_store", "dimensions", "enriched_store",
                      "reconcile", "verdict"]
-    assert steps[-1]["status"] in ("pass", "fail")
+    # Some published totals disagree with these records.
+    assert (steps[-2]["status"], steps[-1]["status"]) == ("fail", "fail")
     rerun = snapshot.monthly_refresh(spark, sf0001, str(tmp_path / "run")).collect()
     assert "files_changed=0" in rerun[1]["detail"]
