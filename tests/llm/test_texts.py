@@ -141,6 +141,49 @@ def test_disguised_words_are_restored(spark, make_docs):
     assert nothing.weights == {}
 
 
+def test_gaps_end_words_or_not(spark, make_docs):
+    """Letters written apart run into the words around them; the rows and their insult are made up."""
+    rows = [(n, prose(n, 30) + (" you are a moron and an idiot" if n % 4 == 0 else " you are a friend and an artist")) for n in range(120)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(120)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(make_docs(rows), labels)
+    assert toxicity.restore("a m o r o n", model.letters) == ["a", "moron"]
+    assert toxicity.restore("y o u i d 1 o t", model.letters) == ["you", "idiot"]
+    assert toxicity.restore("idiot.friend", model.letters) == ["idiot", "friend"]
+    texts = ["you are a m o r o n", "y o u i d i o t", "m0r0n" + "n" * 60_000, "a f r i e n d", "1 2 3 4 5 6"]
+    scores = make_docs(list(enumerate(texts))).select("doc_id", toxicity.toxicity_score(spark, F.col("text"), model).alias("s"))
+    assert [s >= 0.7 for _, s in sorted(map(tuple, scores.collect()))] == [True] * 3 + [False] * 2
+
+
+def _all_readings(token, letters, inside):
+    """Every reading of a short token with its log-probability."""
+    readings = [(0.0, "")]
+    for char in token:
+        longer = []
+        for score, text in readings:
+            own = "^" + text.rpartition(" ")[2]
+            options = [(char, 0.0)] * char.isalpha() + [(c, toxicity.SWAPPED) for c in toxicity.LOOKALIKES.get(char, "")]
+            longer += [(score + cost + toxicity._chance(letters, own[-4:], c), text + c) for c, cost in options]
+            if not char.isalnum():
+                longer.append((score + inside, text))
+                if own != "^":
+                    longer.append((score + toxicity._chance(letters, own[-4:], "$"), text + " "))
+            elif own[-1] in dict(options):
+                longer.append((score + toxicity.REPEATED, text))
+        readings = longer
+    end = lambda text: 0.0 if not text or text[-1] == " " else toxicity._chance(letters, ("^" + text.rpartition(" ")[2])[-4:], "$")
+    return [(score + end(text), text.split()) for score, text in readings]
+
+
+@pytest.mark.parametrize("token", ["1d!0t", "f.o.0l", "f o o l", "foo00l", "a f 0 o l", "$!|l+"])
+def test_restored_words_are_the_likeliest_reading(token):
+    words = ["idiot", "fool", "foot", "a", "silt", "of", "lot"]
+    grams = {("^" + w + "$")[a : b + 1] for w in words for b in range(1, len(w) + 2) for a in range(max(0, b - 4), b + 1)}
+    letters = {g: -0.3 - 0.01 * (sum(map(ord, g)) % 50) for g in grams}
+    readings = _all_readings(token, letters, 0.0 if " " in token else toxicity.INSERTED)
+    best = max(score for score, _ in readings)
+    assert toxicity.restore(token, letters) in [words for score, words in readings if score > best - 1e-9]
+
+
 def test_toxicity_on_held_out_rows(spark, sf001):
     folder = sf001.replace("sf0.01", "sf0.1")
     rows = queries.document_toxicity(spark, folder).filter("held_out").join(
