@@ -3,7 +3,8 @@
 A text is the mean of the embeddings of its groups of one to four letters, and a
 linear softmax reads the language from it. Both are trained together by
 stochastic gradient descent. Since the mean and the softmax's input are linear,
-the trained model folds into one small table of scores per letter group.
+the trained model folds into one table of scores per letter group if there are
+few languages; with many, the embeddings and the softmax stay apart.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from portolan.llm.shared import text_rows
 BUCKETS, WIDTH, GROUPS = 1 << 15, 16, (1, 2, 3, 4)
 #: Letters whose groups are hashed at a time.
 BLOCK = 1 << 18
-#: The training sample: rows a language gives on average at most, and languages learned at most (the most frequent).
-ROWS_PER_LANGUAGE, LANGUAGES = 1_500, 200
+#: The training sample, in which every language is learned: rows a language gives on average at most, rows of all
+#: languages together (but LEAST_ROWS of each), and letter groups that a row is learned by, its most frequent ones.
+ROWS_PER_LANGUAGE, SAMPLE_ROWS, LEAST_ROWS, GROUPS_PER_ROW = 1_500, 30_000, 20, 4_096
 UNKNOWN = "und"
 _NO_LETTERS = regex.compile(r"\P{L}+")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
@@ -32,8 +34,9 @@ _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 @dataclass
 class LanguageModel:
     languages: list[str]
-    table: np.ndarray  # scores of each letter group for each language
+    table: np.ndarray  # scores of each letter group for each language, or its embedding if there is a ``head``
     bias: np.ndarray
+    head: np.ndarray | None = None  # from the mean embedding to scores
     temperature: float = 1.0
     reject_below: float = 0.0
 
@@ -54,21 +57,23 @@ def letter_groups(text: str) -> Iterator[np.ndarray]:
 
 
 def predict(model: LanguageModel, text: str | None) -> tuple[str, float]:
-    total, count = model.bias * 0, 0
+    total, count = np.zeros(model.table.shape[1]), 0
     for groups in letter_groups(text or ""):
         total = total + np.bincount(groups, minlength=BUCKETS) @ model.table if len(groups) > BUCKETS else \
             total + model.table[groups].sum(axis=0)
         count += len(groups)
     if not count or not model.languages:
         return UNKNOWN, 0.0
-    logits = (total / count + model.bias) / model.temperature
+    mean = total / count
+    logits = ((mean if model.head is None else mean @ model.head) + model.bias) / model.temperature
     chances = np.exp(logits - logits.max())
     best = int(chances.argmax())
     return model.languages[best], float(chances[best] / chances.sum())
 
 
 def _train(rows: list[tuple[int, np.ndarray, np.ndarray]], classes: int, epochs: int = 6, rate: float = 0.5,
-           seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+           seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Embeddings of letter groups, the softmax's weights and its bias."""
     draw = np.random.default_rng(seed)
     embeddings = draw.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH))
     weights, bias = np.zeros((WIDTH, classes)), np.zeros(classes)
@@ -85,12 +90,12 @@ def _train(rows: list[tuple[int, np.ndarray, np.ndarray]], classes: int, epochs:
             weights -= step * np.outer(mean, error)
             bias -= 0.1 * step * error
             embeddings[groups] -= step * 20 * np.outer(share, back)
-    return embeddings @ weights, bias
+    return embeddings, weights, bias
 
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                        accuracy: float = 0.99) -> LanguageModel:
-    """Learn from a bounded sample of the rows with a language: about ROWS_PER_LANGUAGE of each, picked by hash.
+    """Learn every language from a bounded sample of its rows: about ROWS_PER_LANGUAGE of each, picked by hash.
 
     A fifth of the sample sets the temperature, so that scores are chances, and
     ``reject_below``, the least score from which on the model is right in
@@ -98,14 +103,15 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.filter("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     languages = sorted(sizes)
     # A row is in the sample if its hash, as a number from 0 to 1, is below its language's share.
-    shares = F.create_map(*[F.lit(x) for name in languages for x in (name, ROWS_PER_LANGUAGE / sizes[name])])
+    wanted = min(ROWS_PER_LANGUAGE, max(LEAST_ROWS, SAMPLE_ROWS / len(sizes)))
+    shares = docs.sparkSession.createDataFrame([(name, wanted / size) for name, size in sizes.items()], "lang string, share double")
     place = F.xxhash64("doc_id", "text")
-    picked = rows.withColumn("place", place).filter(F.col("place") / 2.0**64 + 0.5 < F.try_element_at(shares, F.col("lang")))
+    picked = rows.withColumn("place", place).join(F.broadcast(shares), "lang").filter(F.col("place") / 2.0**64 + 0.5 < F.col("share"))
 
     @F.pandas_udf("struct<groups binary, shares binary>")
     def counted(texts: pd.Series) -> pd.DataFrame:
@@ -113,7 +119,9 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for text in texts:
             counts = sum((np.bincount(g, minlength=BUCKETS) for g in letter_groups(text)), np.zeros(BUCKETS, np.int64))
             groups = np.flatnonzero(counts)
-            shares = counts[groups] / max(1, counts.sum())
+            if len(groups) > GROUPS_PER_ROW:
+                groups = np.sort(np.argsort(-counts, kind="stable")[:GROUPS_PER_ROW])
+            shares = counts[groups] / max(1, counts[groups].sum())
             found.append((groups.astype("<u2").tobytes(), shares.astype("<f4").tobytes()))
         return pd.DataFrame(found, columns=["groups", "shares"])
 
@@ -126,10 +134,12 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     held = examples[::5] if len(examples) >= 50 else []
     train = [e for n, e in enumerate(examples) if n % 5] if held else examples
-    table, bias = _train(train, len(languages))
-    model = LanguageModel(languages, table.astype(np.float32), bias)
+    embeddings, weights, bias = _train(train, len(languages))
+    model = LanguageModel(languages, embeddings.astype(np.float32), bias, weights)
+    if len(languages) <= WIDTH:
+        model.table, model.head = (embeddings @ weights).astype(np.float32), None
     if held:
-        logits = np.array([share @ table[groups] + bias for _, groups, share in held])
+        logits = np.array([share @ embeddings[groups] @ weights + bias for _, groups, share in held])
         truth = np.array([label for label, _, _ in held])
 
         def chances(temperature: float) -> np.ndarray:

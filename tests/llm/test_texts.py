@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,6 +200,31 @@ def test_language_on_held_out_rows(spark, sf001):
     assert sum(r.lang == r.lang_pred for r in rows) / len(rows) > 0.97
 
 
+def test_every_language_is_learned(make_docs):
+    """300 made-up languages of few rows, each with letters of its own."""
+    text = lambda n, row: " ".join(chr(0x4E00 + n) * (1 + (row + k) % 3) for k in range(20))
+    docs = make_docs([(n * 25 + row, text(n, row)) for n in range(300) for row in range(25)])
+    docs = docs.withColumn("lang", F.concat(F.lit("l"), F.floor(F.col("doc_id") / 25).cast("string")))
+    model = language_id.fit_language_model(docs)
+    assert len(model.languages) == 300 and model.table.shape[1] == language_id.WIDTH
+    right = [language_id.predict(model, text(n, 99))[0] == f"l{n}" for n in range(300)]
+    assert sum(right) > 200
+
+
+@pytest.mark.parametrize("head", [None, np.array([[1.0, 0.5, -1.0], [0.0, 2.0, 0.3]])])
+def test_prediction_by_hand(head):
+    """The mean over all groups of one to four letters, counted one by one, decides."""
+    table = np.random.default_rng(1).normal(size=(language_id.BUCKETS, 3 if head is None else 2))
+    model = language_id.LanguageModel(["a", "b", "c"], table, np.array([0.1, 0.0, -0.1]), head, 0.5)
+    for text in ("one", "Two words, 3 signs", "é" * 400_000):
+        groups = np.concatenate(list(language_id.letter_groups(text)))
+        mean = sum(table[g] for g in groups) / len(groups)
+        logits = ((mean if head is None else mean @ head) + model.bias) / 0.5
+        chances = np.exp(logits) / np.exp(logits).sum()
+        name, score = language_id.predict(model, text)
+        assert name == "abc"[chances.argmax()] and score == pytest.approx(chances.max())
+
+
 def test_language_of_odd_rows(spark, make_docs, odd_rows):
     docs = make_docs([(n, prose(n, 30)) for n in range(30)]).withColumn("lang", F.lit("en"))
     model = language_id.fit_language_model(docs)
