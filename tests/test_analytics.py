@@ -11,16 +11,19 @@ from builders import trade_lines
 from portolan.operators import clusters, distribution, economics, seasonal
 
 
-def test_ranks_within_groups_are_exact(spark):
+def test_medians_within_groups_are_exact(spark):
+    """Small groups with ties, and groups too large for the sketch to be exact, of distinct and of few values."""
     rng = np.random.default_rng(3)
     values = [(g, float(v)) for g in ("a", "b", None) for v in rng.integers(0, 50, size=37)]
-    df = spark.createDataFrame(values, "g string, v double").repartition(5)
-    ranked = distribution.rank_within_groups(df, ["g"], "v")
-    med = {r["g"]: r["m"] for r in distribution.group_medians(ranked, ["g"], "v", "m").collect()}
+    values += [("even", v) for v in rng.lognormal(size=60_000).tolist()] + [("odd", v) for v in rng.normal(size=30_001).tolist()]
+    values += [("ties", float(v)) for v in rng.integers(0, 4, size=30_000)] + [("one", 7.0)] + [("two", 1.0), ("two", 2.0)]
     pdf = pd.DataFrame(values, columns=["g", "v"])
-    for g in ("a", "b", None):
-        sub = pdf[pdf["g"].isna()] if g is None else pdf[pdf["g"] == g]
-        assert med[g] == pytest.approx(float(np.median(sub["v"])))
+    df = spark.createDataFrame(pdf, "g string, v double").repartition(5)
+    found = {r["g"]: r["m"] for r in distribution.exact_medians(df, ["g"], "v", "m").collect()}
+    assert found == {None if pd.isna(g) else g: float(np.median(own)) for g, own in pdf.groupby("g", dropna=False)["v"]}
+    large = distribution.exact_medians(df, ["g"], "v", "m", min_rows=37)
+    assert {r["g"] for r in large.collect()} == {"a", "b", None, "even", "odd", "ties"}
+    assert distribution.exact_medians(df.limit(0), ["g"], "v", "m").count() == 0
 
 
 def test_unit_price_outliers_match_brute_force(spark):
