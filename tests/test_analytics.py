@@ -182,6 +182,14 @@ def test_clusters_group_identical_profiles(spark):
     assert out["A"] == out["B"] == out["C"] and out["X"] == out["Y"] and out["A"] != out["X"]
 
 
+def test_clusters_tell_partners_and_posts_apart(spark):
+    """Same months and same concentration, but other partners and posts."""
+    rows = [dict(product_code=f"{side}{n}", month=m, fob=10.0, country_code=country, border_code=post)
+            for side, country, post in (("N", "001", "0100001"), ("S", "002", None)) for n in range(3) for m in range(1, 13)]
+    out = {r["product_code"]: r["cluster"] for r in clusters.trade_clusters(trade_lines(spark, rows), k=2).collect()}
+    assert len({out[f"N{n}"] for n in range(3)}) == len({out[f"S{n}"] for n in range(3)}) == 1 and out["N0"] != out["S0"]
+
+
 def test_outlier_medians_are_exact_with_many_equal_prices(spark):
     prices = {"P": [10.0] * 400 + [11.0] * 350 + [13.0] * 100 + [900.0], "R": [20.0, 21.0, 22.0] * 8 + [400.0], "S": [5.0] * 19}
     rows = [dict(product_code=p, kg=1.0, fob=v, line_no=n) for p, own in prices.items() for n, v in enumerate(own)]
@@ -256,7 +264,7 @@ def test_profile_features_match_brute_force(spark):
                  month=int(rng.integers(0, 14)), country_code=rng.choice(["001", "002", None]),
                  border_code=rng.choice(["0100001", None]), fob=float(rng.integers(-5, 50)))
             for _ in range(400)]
-    got = {(r["product_code"], r["flow"]): r for r in clusters.profile_features(trade_lines(spark, rows)).collect()}
+    got = {(r["product_code"], r["flow"]): r for r in clusters.profile_features(clusters.profile_sums(trade_lines(spark, rows))).collect()}
     pdf = pd.DataFrame(rows)
     pdf = pdf[pdf["product_code"].notna() & pdf["month"].between(1, 12) & (pdf["fob"] > 0)]
     assert len(got) == pdf.groupby(["product_code", "flow"]).ngroups
