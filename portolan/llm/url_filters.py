@@ -4,8 +4,8 @@ Rules decide first. For all other URLs the paths of a host form a tree: where
 most URLs continue differently, the segments become a wildcard, and sibling
 branches whose labels don't differ by more than chance are counted together. A
 template is blocked if most of its URLs count as bad, smoothed by a prior. URLs
-are labelled by the rules and by words that only bad sites use; all others speak
-for their template.
+are labelled by the rules, by a table of judged URLs if there is one, and else by words
+that only bad sites use; all others speak for their template.
 """
 
 from __future__ import annotations
@@ -46,12 +46,24 @@ def _first_rule(rules: list[tuple[str, str]], host: Column, path: Column) -> tup
     return rule, verdict
 
 
-def url_verdicts(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def _judged(labels: DataFrame) -> DataFrame:
+    """One row per host and path of ``labels``: ``judged``, 1 if most of its labels say bad, else 0."""
+    host, path = host_and_path(F.col("url"))
+    return labels.filter("bad is not null").select(host.alias("host"), path.alias("path"), F.col("bad").cast("int").alias("bad")).groupBy(
+        "host", "path").agg((F.avg("bad") > 0.5).cast("int").alias("judged"))
+
+
+def url_verdicts(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
+                 labels: DataFrame | None = None) -> DataFrame:
     """One row per row of ``pages``: page_id, host, path, rule, verdict, template, badness.
 
     ``rules`` are pairs of a host with the beginning of a path, and ``block`` or
     ``allow``. ``badness`` is the smoothed share of bad URLs among all of the template.
     URLs without a host form one tree of their own. Other columns are ignored.
+
+    ``labels`` (url, bad) are judged URLs. Where no rule fits, they count in place of
+    the word list, so their verdict spreads to the template. Query and fragment don't
+    matter; of repeated labels the majority counts, a tie as good; null labels are ignored.
     """
     host, path = host_and_path(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
@@ -59,9 +71,11 @@ def url_verdicts(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "
     marked = F.concat("host", "path").rlike(rf"(?i)(^|[^a-z])({'|'.join(BAD_WORDS)})([^a-z]|$)")
     urls = urls.select("*", rule.alias("rule"), verdict.alias("ruled"), F.lit("").alias("template"),
                        F.filter(F.split("path", "/"), lambda part: part != "").alias("segments"))
-    ruled = F.col("ruled").isNotNull()
-    urls = checkpointed(urls.withColumn("bad", F.when(ruled, (F.col("ruled") == "block").cast("int")).otherwise(marked.cast("int")))
-                        .withColumn("weight", F.when(ruled | (F.col("bad") == 1), 1.0).otherwise(UNMARKED_WEIGHT)))
+    columns = urls.columns
+    urls = urls.withColumn("judged", F.lit(None).cast("int")) if labels is None else urls.join(_judged(labels), ["host", "path"], "left")
+    known = F.coalesce((F.col("ruled") == "block").cast("int"), "judged")
+    urls = checkpointed(urls.select(*columns, F.coalesce(known, marked.cast("int")).alias("bad"),
+                                    F.when(known.isNotNull() | marked, 1.0).otherwise(UNMARKED_WEIGHT).alias("weight")))
     done, left = urls.filter("size(segments) = 0"), urls.filter("size(segments) > 0")
     while not left.isEmpty():
         left = left.withColumn("part", F.get("segments", F.lit(0)))

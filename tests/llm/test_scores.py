@@ -106,6 +106,20 @@ def test_few_bad_words_do_not_block_a_large_site(spark):
     assert found.filter("verdict = 'allow'").count() == 400
 
 
+def test_judged_urls_speak_for_their_template(spark):
+    """Made-up labels: the shop's judged pages are bad, those of the casino history are good in spite of their words."""
+    urls = [(n, f"http://site.test/{'shop' if n % 2 else 'history/casino'}/{n}?page=1") for n in range(80)]
+    labels = [(url.replace("?page=1", "#top"), int("shop" in url)) for n, url in urls if n < 60]
+    labels += [(labels[1][0], None), (labels[0][0], 1), (None, None), ("http://other.test/", 1)]
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    judged = spark.createDataFrame(labels, "url string, bad int")
+    found = url_verdicts(pages, [], labels=judged)
+    assert {r.page_id: r.verdict for r in found.collect()} == {n: "block" if n % 2 else "allow" for n, _ in urls}
+    plain = {(r.page_id, r.verdict) for r in url_verdicts(pages, []).collect()}
+    assert plain == {(r.page_id, r.verdict) for r in url_verdicts(pages, [], labels=judged.limit(0)).collect()}
+    assert plain == {(n, "allow" if n % 2 else "block") for n, _ in urls}
+
+
 def test_deep_branches_have_their_own_verdicts(spark):
     urls = [(n, f"http://site.test/shop/en/{'casino' if n % 2 else 'news'}/2024/{n}") for n in range(80)]
     found = url_verdicts(spark.createDataFrame(urls, "page_id long, url string"), []).collect()
