@@ -232,3 +232,12 @@ def test_language_of_odd_rows(spark, make_docs, odd_rows):
     assert {(1, "und", True), (2, "und", True), (5, "und", True), (3, "en", False)} <= found
     empty = language_id.fit_language_model(docs.limit(0))
     assert {r.lang_pred for r in language_id.languages(spark, docs, empty).collect()} == {"und"}
+
+
+def test_toxicity_learns_from_every_labelled_row(spark):
+    """A made-up insult that a few of many labelled rows hold, none of them with an even hash of its id."""
+    rows = spark.range(24_000).select(F.col("id").alias("doc_id"), (F.pmod(F.xxhash64("id"), F.lit(2)) == 1).alias("odd"))
+    rows = rows.withColumn("toxic", (F.col("doc_id") % 10 == 0).cast("int")).withColumn("text", F.when(
+        (F.col("toxic") == 1) & F.col("odd"), "you zorgling").when(F.col("toxic") == 1, "you brimble").otherwise("good day"))
+    model = toxicity.fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    assert {"zorg", "brim"} <= set(model.weights)
