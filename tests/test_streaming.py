@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from builders import T0, T1, trade_lines
 from portolan.operators.releases import current_rows
+from portolan.sources.store import ReleaseStore
 from portolan.sources.tables import SCHEMAS
 from portolan.streaming import releases, totals
 
@@ -113,3 +114,14 @@ def test_an_arrival_gives_out_only_its_change(spark, tmp_path):
     releases.drain(changes, lambda batch, n: given.append(sorted(map(tuple, batch.select("month", "fob", "rows", "files").collect()))),
                    str(tmp_path / "cp"), "update")
     assert given == [[(1, 2.0, 1, 1)], [(1, 1.0, 1, 1)], [(1, 4.0, 0, 0), (2, 0.0, 1, 1)], []]
+
+
+def test_a_newer_release_is_stored_without_reading_stored_lines(spark, tmp_path, monkeypatch):
+    lines = trade_lines(spark, [dict(source_file="EXP_2026_000.csv", release_at=t, fob=fob, line_no=n)
+                                for t, fob, n in [(T0, 1.0, 2), (T1, 2.0, 2), (T1, 3.0, 3)]])
+    store = ReleaseStore(spark, str(tmp_path / "store"), releases.FILE_KEY, lines.schema)
+    monkeypatch.setattr(ReleaseStore, "read_files", lambda *_: pytest.fail("stored lines were read"))
+    for at in (T0, T1):
+        newest = lines.where(F.col("release_at") == at)
+        releases.add_lines(store, newest.union(newest))
+    assert key(store.read()) == key(lines.where(F.col("release_at") == T1))
