@@ -2,14 +2,16 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from llm_texts import prose
 from portolan.llm.components import connected_components
 from portolan.llm.exact_dedup import build_filters, exact_duplicates, merge_filters
-from portolan.llm.shared import keep_listed
+from portolan.llm.shared import checkpointed, keep_listed
 from portolan.llm.simhash_dedup import near_duplicates, near_links, simhash
 
 
@@ -90,6 +92,14 @@ def test_links_connect_what_brute_force_connects(spark, parts):
     assert components_of([tuple(r) for r in links], signed) == expected
 
 
+def test_a_checkpoint_leaves_no_shuffle_files(spark):
+    shuffles = lambda: set(Path(spark.conf.get("spark.local.dir", "/tmp")).glob("blockmgr-*/*/shuffle_*.data"))
+    before = shuffles()
+    kept = checkpointed(spark.range(1000).groupBy((F.col("id") % 100).alias("n")).count())
+    assert not shuffles() - before
+    assert kept.count() == 100
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     import xxhash
 
