@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from llm_texts import prose
+from portolan.llm import simhash_dedup
 from portolan.llm.components import connected_components
 from portolan.llm.exact_dedup import build_filters, exact_duplicates, merge_filters
 from portolan.llm.shared import checkpointed, keep_listed
@@ -92,6 +93,21 @@ def test_links_connect_what_brute_force_connects(spark, parts):
     assert components_of([tuple(r) for r in links], signed) == expected
 
 
+@pytest.mark.parametrize("aside", [0, 32])
+def test_links_of_a_crowd_with_few_outside(spark, monkeypatch, aside):
+    """Near copies of one text, some of which only a few others link to the rest, are joined without their full balls."""
+    monkeypatch.setattr(simhash_dedup, "ASIDE", aside)
+    if aside:
+        monkeypatch.setattr(simhash_dedup, "_ball_links", lambda *_: pytest.fail("full balls were used"))
+    draw = random.Random(8)
+    text = draw.getrandbits(62)
+    prints = {text ^ sum(1 << b for b in draw.sample(range(32), n)) for n in (1, 2, 5, 6, 7) for _ in range(60 if n < 3 else 6)}
+    links = near_links(spark.createDataFrame([(p,) for p in prints], "fp long"), 4).collect()
+    near = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4]
+    assert {(min(r), max(r)) for r in links} <= set(near)
+    assert components_of([tuple(r) for r in links], prints) == components_of(near, prints)
+
+
 def test_a_checkpoint_leaves_no_shuffle_files(spark):
     shuffles = lambda: set(Path(spark.conf.get("spark.local.dir", "/tmp")).glob("blockmgr-*/*/shuffle_*.data"))
     before = shuffles()
