@@ -28,6 +28,8 @@ MONTH = ["flow", "year", "month"]
 FIGURES = ["fob", "kg", "rows", "fob_known", "kg_known", "files"]
 CHANGES = "flow string, year int, month int, fob double, kg double, rows bigint, fob_known bigint, kg_known bigint, files bigint"
 STATE = "release string, seen string, months string"
+#: Most partitions of the state. A batch runs a task for each, which reports to the driver even if no file of it arrived.
+STATE_PARTITIONS = 16
 
 
 def unseen(lines: np.ndarray, seen: list[list[int]]) -> np.ndarray:
@@ -116,7 +118,12 @@ def maintain_monthly_totals(spark: SparkSession, landing: str, state_root: str,
             *[F.sum(name).alias(name) for name in FIGURES]).where("files > 0")
         totals.coalesce(1).write.parquet(f"{totals_root}/v={batch:012d}-{uuid.uuid4().hex[:8]}")
 
-    drain(monthly_changes(release_stream(spark, landing, schema, files_per_batch)), add, checkpoint, "update")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), STATE_PARTITIONS))
+    try:
+        drain(monthly_changes(release_stream(spark, landing, schema, files_per_batch)), add, checkpoint, "update")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     return totals_root
 
 

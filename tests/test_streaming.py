@@ -116,6 +116,20 @@ def test_an_arrival_gives_out_only_its_change(spark, tmp_path):
     assert given == [[(1, 2.0, 1, 1)], [(1, 1.0, 1, 1)], [(1, 4.0, 0, 0), (2, 0.0, 1, 1)], []]
 
 
+def test_a_batch_runs_few_tasks_whatever_the_shuffles(spark, tmp_path):
+    lines = trade_lines(spark, [dict(source_file="EXP_2026_000.csv", release_at=T0, fob=1.0)])
+    (tmp_path / "landing").mkdir()
+    land(spark, lines, str(tmp_path / "landing" / "1.parquet"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        totals.maintain_monthly_totals(spark, *[str(tmp_path / name) for name in ("landing", "state", "cp")], lines.schema)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in (tmp_path / "cp" / "state" / "0").iterdir() if p.name.isdigit()]) == totals.STATE_PARTITIONS
+
+
 def test_a_newer_release_is_stored_without_reading_stored_lines(spark, tmp_path, monkeypatch):
     lines = trade_lines(spark, [dict(source_file="EXP_2026_000.csv", release_at=t, fob=fob, line_no=n)
                                 for t, fob, n in [(T0, 1.0, 2), (T1, 2.0, 2), (T1, 3.0, 3)]])
