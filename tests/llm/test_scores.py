@@ -60,6 +60,18 @@ def test_chances_after_any_word_sum_to_one(spark, make_docs, monkeypatch):
             assert score[text] == pytest.approx(exact)
 
 
+@pytest.mark.parametrize("name", ["PAIR_SHARE", "CONTEXT_SHARE", "WORD_SHARE"])
+def test_rare_pairs_count_like_frequent_ones(make_docs, monkeypatch, name):
+    """Scores are the same whether tables in every task or groups of pairs hold the counts."""
+    docs = make_docs([(n, f"{prose(n, 40)} only{n // 2} once{n // 2}") for n in range(60)])
+    training = docs.filter("doc_id < 50")
+    scores = lambda: {r.doc_id: r.score for r in lm_scoring.language_scores(docs, training).collect()}
+    expected = scores()
+    monkeypatch.setattr(lm_scoring, name, 2.0)
+    monkeypatch.setattr(lm_scoring, "GROUP_LETTERS", 2000)
+    assert scores() == pytest.approx(expected, rel=1e-3)
+
+
 def test_learned_weights_are_the_likeliest():
     context, estimate = np.array([0, 0, 1]), np.array([0.6, 0.3, 0.9])
     fallback, apart = np.array([0.1, 0.2, 0.3]), np.array([30.0, 5, 8])
