@@ -67,11 +67,30 @@ def test_rare_pairs_count_like_frequent_ones(make_docs, monkeypatch, name):
     training = docs.filter("doc_id < 50")
     scores = lambda: {r.doc_id: r.score for r in lm_scoring.language_scores(docs, training).collect()}
     expected = scores()
+    assert {r.doc_id: r.score for r in lm_scoring.language_scores(docs, F.col("doc_id") < 50).collect()} == pytest.approx(expected)
     monkeypatch.setattr(lm_scoring, name, 2.0)
     monkeypatch.setattr(lm_scoring, "GROUP_LETTERS", 2000)
     assert scores() == pytest.approx(expected, rel=1e-3)
 
 
+def test_pairs_travel_in_few_bytes():
+    """Every word pair of a corpus is sent to a group, so its size decides how much disk a job takes."""
+    keys = lm_scoring.token_keys(*[prose(n, 200) for n in range(20)])
+    before, after = keys[:-1], keys[1:]
+    packed = lm_scoring._packed(5, before, after, place=np.arange(len(after), dtype=np.int16))
+    assert sum(map(len, packed["pair"])) == 6 * len(after)
+    places, pairs = lm_scoring._unpacked(packed["place"], np.int16), lm_scoring._pairs(packed["pair"])
+    assert sorted(places) == list(range(len(after)))
+    found = {(b, a): pair for b, a, pair in zip(before[places].tolist(), after[places].tolist(), pairs.tolist())}
+    assert len(set(found.values())) == len(found) == len(set(zip(before.tolist(), after.tolist())))
+
+
+def test_word_keys_tell_words_apart():
+    words = sorted({w for n in range(50) for w in prose(n, 100).encode().split()} | {b"ab", b"ba", b"a" * 5000, b"a" * 5001, lm_scoring.END})
+    keys = lm_scoring.word_keys(b" \t".join(words)).tolist()
+    assert keys == [lm_scoring.word_key(w) for w in words] and len(set(keys)) == len(words)
+
+
 def test_learned_weights_are_the_likeliest():
     context, estimate = np.array([0, 0, 1]), np.array([0.6, 0.3, 0.9])
     fallback, apart = np.array([0.1, 0.2, 0.3]), np.array([30.0, 5, 8])
